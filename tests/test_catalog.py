@@ -49,6 +49,6 @@ def test_catalog_jobs_on_odd_rows(spark, odd_dir):
     assert_same_rows(jobs.prepare_catalog(spark, odd_dir), con, jobs.COMPLETE_CATALOG_ROWS_SQL)
     assert_same_rows(jobs.latest_catalog(spark, odd_dir), con, jobs.LATEST_CATALOG_SQL)
     raw = jobs.raw_catalog(spark, odd_dir)
-    dropped = con.execute("SELECT count(*) FROM catalog_raw WHERE NOT (" + jobs._COMPLETE + ") OR "
+    dropped = con.execute("SELECT count(*) FROM catalog_raw WHERE NOT (" + jobs.COMPLETE_PREDICATE_SQL + ") OR "
                           + " OR ".join(f"{c} IS NULL" for c in ["title", "rating"]) + "").fetchall()[0][0]
     assert jobs.prepare_catalog(spark, odd_dir).count() == raw.count() - dropped

@@ -11,7 +11,7 @@ from vitrine.sources.tables import CATALOG_COLUMNS, PRODUCT_COLUMNS, read_table
 
 # DuckDB statements stating each job's result over the raw tables.
 _PRODUCT_LIST = ", ".join(PRODUCT_COLUMNS)
-_COMPLETE = " AND ".join(
+COMPLETE_PREDICATE_SQL = " AND ".join(
     [f"{c} IS NOT NULL" for c in PRODUCT_COLUMNS] + ["NOT isnan(rating)"]
 )
 SEARCH_TEXT_SQL = (
@@ -22,7 +22,7 @@ SEARCH_TEXT_SQL = (
 CATALOG_SEARCH_TEXT_SQL = f"SELECT *, {SEARCH_TEXT_SQL} AS combined_column FROM catalog_raw"
 
 COMPLETE_CATALOG_ROWS_SQL = (
-    f"SELECT {_PRODUCT_LIST}, {SEARCH_TEXT_SQL} AS combined_column FROM catalog_raw WHERE {_COMPLETE}"
+    f"SELECT {_PRODUCT_LIST}, {SEARCH_TEXT_SQL} AS combined_column FROM catalog_raw WHERE {COMPLETE_PREDICATE_SQL}"
 )
 
 LATEST_CATALOG_SQL = (
