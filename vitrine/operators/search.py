@@ -44,6 +44,16 @@ def top_k_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(take)
 
 
+def block_of(key: str, blocks: int):
+    """Block number of a key, as an int."""
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
+def every_block(blocks: int):
+    """One row per block number (replication of a side to every block)."""
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>"))
+
+
 def _cell_scorer(k: int, exclude_self: bool, decimals: int | None):
     def score_cell(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qk": queries["qk"].iloc[:0], "ik": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
@@ -115,12 +125,10 @@ def nearest(
         q_blocks = max(1, math.ceil(n_queries / query_block_rows))
         i_blocks = max(math.ceil(n_items / item_block_rows), math.ceil(parallelism / q_blocks))
         i_blocks = min(i_blocks, n_items)
-        qb = q.withColumn("qb", F.pmod(F.xxhash64("qk"), F.lit(q_blocks))).withColumn(
-            "ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1)))
-        )
-        ib = i.withColumn("ib", F.pmod(F.xxhash64("ik"), F.lit(i_blocks))).withColumn(
-            "qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))
-        )
+        # Both sides must give the block keys the same type, or equal keys
+        # would hash to different shuffle partitions.
+        qb = q.withColumn("qb", block_of("qk", q_blocks)).withColumn("ib", every_block(i_blocks))
+        ib = i.withColumn("ib", block_of("ik", i_blocks)).withColumn("qb", every_block(q_blocks))
         cells = (
             qb.groupBy("qb", "ib")
             .cogroup(ib.groupBy("qb", "ib"))
