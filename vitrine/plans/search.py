@@ -112,11 +112,17 @@ def _dense_from_sparse_sql(sparse: str, key: str, dim: int = 1024) -> str:
     )
 
 
-TEXT_INDEX_SQL = (
-    f"SELECT s.*, CASE WHEN s.combined_column IS NULL THEN NULL "
-    f"ELSE coalesce(d.embeddings, list_transform(range(1024), lambda i: 0::FLOAT)) END AS embeddings "
-    f"FROM ({TEXT_INDEX_SOURCE_SQL}) s LEFT JOIN ({_dense_from_sparse_sql(_PRODUCT_SPARSE, 'product_id')}) d USING (product_id)"
-)
+def text_index_sql(source_sql: str) -> str:
+    """The text index over the index source rows given as SQL."""
+    sparse = _sparse_vectors_sql(source_sql, "product_id", "combined_column")
+    return (
+        f"SELECT s.*, CASE WHEN s.combined_column IS NULL THEN NULL "
+        f"ELSE coalesce(d.embeddings, list_transform(range(1024), lambda i: 0::FLOAT)) END AS embeddings "
+        f"FROM ({source_sql}) s LEFT JOIN ({_dense_from_sparse_sql(sparse, 'product_id')}) d USING (product_id)"
+    )
+
+
+TEXT_INDEX_SQL = text_index_sql(TEXT_INDEX_SOURCE_SQL)
 
 
 def _top_k_sql(queries: str, qkey: str, k: int = 5) -> str:
