@@ -60,10 +60,12 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def request_keys(requests: DataFrame) -> DataFrame:
-    """``request_id, _qkey`` for distinct requests with a token-bearing question."""
-    req = distinct_requests(requests.select("request_id", "question"))
-    return req.select("request_id", token_key(F.col("question")).alias(QUERY_KEY)).where(F.col(QUERY_KEY).isNotNull())
+def request_keys(requests: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``request_id, _qkey`` (plus ``extra`` columns) for distinct requests
+    with a token-bearing question."""
+    req = distinct_requests(requests.select("request_id", "question", *extra))
+    keyed = req.select("request_id", *extra, token_key(F.col("question")).alias(QUERY_KEY))
+    return keyed.where(F.col(QUERY_KEY).isNotNull())
 
 
 def key_hits(keys: DataFrame, index: DataFrame, k: int = 5, embedder=None) -> DataFrame:
@@ -73,12 +75,13 @@ def key_hits(keys: DataFrame, index: DataFrame, k: int = 5, embedder=None) -> Da
     return nearest(vectors, index, k, query_key=QUERY_KEY)
 
 
-def search_batch(index: DataFrame, requests: DataFrame, k: int = 5, embedder=None) -> DataFrame:
+def search_batch(index: DataFrame, requests: DataFrame, k: int = 5, embedder=None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Top k products for every distinct request with a token-bearing
-    question: ``request_id, rank, product_id, score``."""
-    req = request_keys(requests)
+    question: ``request_id, rank, product_id, score`` (plus ``extra``
+    request columns, carried through without another join)."""
+    req = request_keys(requests, extra)
     hits = key_hits(req, index, k, embedder)
-    return req.join(hits, QUERY_KEY).select("request_id", "rank", "product_id", "score")
+    return req.join(hits, QUERY_KEY).select("request_id", *extra, "rank", "product_id", "score")
 
 
 def hit_images(hits: DataFrame, index: DataFrame, group_key: str = QUERY_KEY) -> DataFrame:
