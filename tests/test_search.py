@@ -61,3 +61,9 @@ def test_answer_request_shape(spark, small_dir):
     index = jobs.text_index_rows(spark, small_dir)
     empty = jobs.answer_form(index, "7", "?! ...").collect()
     assert empty[0].images == []
+
+
+def test_description_vectors_and_form_match_sql(spark, mid_dir):
+    con = duck_for(mid_dir)
+    assert_same_rows(jobs.embed_product_descriptions(spark, mid_dir), con, jobs.PRODUCT_DESCRIPTION_VECTORS_SQL)
+    assert_same_rows(jobs.answer_request(spark, mid_dir), con, jobs.ANSWER_REQUEST_SQL)

@@ -47,18 +47,18 @@ def _meta(source: DataFrame, key: str, text_col: str, embedder, action: str) ->
 
 
 def build(source: DataFrame, root: str, key: str = "product_id", text_col: str = SEARCH_TEXT_COLUMN,
-          embedder=None, action: str = "build") -> IndexResult:
+          embedder=None, action: str = "build", extra_meta: dict | None = None) -> IndexResult:
     """Embed the text column of every source row and commit a new version."""
     embedder = embedder or HashingEmbedder()
     check_keys(source, key)
     rows = source.withColumn("embeddings", embedder.embed(F.col(text_col)))
     table = VersionedTable(source.sparkSession, root)
-    version = table.commit(rows, _meta(source, key, text_col, embedder, action))
+    version = table.commit(rows, {**_meta(source, key, text_col, embedder, action), **(extra_meta or {})})
     return IndexResult(action, version, table.read(version))
 
 
 def sync(source: DataFrame, root: str, key: str = "product_id", text_col: str = SEARCH_TEXT_COLUMN,
-         embedder=None) -> IndexResult:
+         embedder=None, extra_meta: dict | None = None) -> IndexResult:
     """Bring the current index version in line with ``source``.
 
     Rows whose key and search text are already indexed keep their vector;
@@ -75,7 +75,7 @@ def sync(source: DataFrame, root: str, key: str = "product_id", text_col: str =
     kept = joined.where(unchanged).withColumn("embeddings", F.col("_old_vec"))
     fresh = joined.where(~unchanged).withColumn("embeddings", embedder.embed(F.col(text_col)))
     rows = kept.unionByName(fresh).drop("_old_text", "_old_vec")
-    version = table.commit(rows, _meta(source, key, text_col, embedder, "sync"))
+    version = table.commit(rows, {**_meta(source, key, text_col, embedder, "sync"), **(extra_meta or {})})
     return IndexResult("sync", version, table.read(version))
 
 

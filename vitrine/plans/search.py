@@ -112,16 +112,21 @@ def _dense_from_sparse_sql(sparse: str, key: str, dim: int = 1024) -> str:
     )
 
 
-def text_index_sql(source_sql: str) -> str:
-    """The text index over the index source rows given as SQL."""
-    sparse = _sparse_vectors_sql(source_sql, "product_id", "combined_column")
+def embedded_sql(source_sql: str, key: str, text: str) -> str:
+    """The source rows plus ``embeddings`` of their ``text`` column."""
+    sparse = _sparse_vectors_sql(source_sql, key, text)
     return (
-        f"SELECT s.*, CASE WHEN s.combined_column IS NULL THEN NULL "
+        f"SELECT s.*, CASE WHEN s.{text} IS NULL THEN NULL "
         f"ELSE coalesce(d.embeddings, list_transform(range(1024), lambda i: 0::FLOAT)) END AS embeddings "
-        f"FROM ({source_sql}) s LEFT JOIN ({_dense_from_sparse_sql(sparse, 'product_id')}) d USING (product_id)"
+        f"FROM ({source_sql}) s LEFT JOIN ({_dense_from_sparse_sql(sparse, key)}) d USING ({key})"
     )
 
 
+def text_index_sql(source_sql: str) -> str:
+    """The text index over the index source rows given as SQL."""
+    return embedded_sql(source_sql, "product_id", "combined_column")
+
+
 TEXT_INDEX_SQL = text_index_sql(TEXT_INDEX_SOURCE_SQL)
 
 
@@ -172,3 +177,14 @@ EMBED_QUESTIONS_SQL = (
     f"FROM q LEFT JOIN ({_dense_from_sparse_sql(_sparse_vectors_sql('SELECT * FROM q', 'question', 'question'), 'question')}) d "
     "USING (question) WHERE q.question IS NOT NULL"
 )
+
+PRODUCT_DESCRIPTION_VECTORS_SQL = embedded_sql(
+    f"SELECT product_id, product_description FROM ({LATEST_CATALOG_SQL})", "product_id", "product_description"
+)
+
+ANSWER_REQUEST_SQL = f"""
+SELECT {FORM_CUSTOMER!r} AS customer_id, {FORM_QUESTION!r} AS question,
+  coalesce((SELECT list(struct_pack(url := url) ORDER BY rank) FILTER (WHERE url IS NOT NULL)
+            FROM (SELECT h.rank, {_FIRST_URL} AS url
+                  FROM ({_top_k_sql(f"SELECT 1 AS qid, {FORM_QUESTION!r} AS text", 'qid')}) h
+                  JOIN ({TEXT_INDEX_SOURCE_SQL}) c USING (product_id))), []) AS images"""
