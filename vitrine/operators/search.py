@@ -54,6 +54,20 @@ def every_block(blocks: int):
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>"))
 
 
+def block_counts(n_queries: int, n_items: int, query_block_rows: int, item_block_rows: int, parallelism: int) -> tuple[int, int]:
+    """Blocks per side: bounded block sizes, and at least ``parallelism``
+    cells when the data allows, gained by splitting the larger side (the
+    other side is replicated once per block of this one)."""
+    q_blocks = max(1, math.ceil(n_queries / query_block_rows))
+    i_blocks = max(1, math.ceil(n_items / item_block_rows))
+    if q_blocks * i_blocks < parallelism:
+        if n_queries >= n_items:
+            q_blocks = max(q_blocks, min(n_queries, math.ceil(parallelism / i_blocks)))
+        else:
+            i_blocks = max(i_blocks, min(n_items, math.ceil(parallelism / q_blocks)))
+    return q_blocks, i_blocks
+
+
 def _cell_scorer(k: int, exclude_self: bool, decimals: int | None):
     def score_cell(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qk": queries["qk"].iloc[:0], "ik": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
@@ -121,10 +135,9 @@ def nearest(
     if n_queries == 0 or n_items == 0:
         cells = spark.createDataFrame([], out_schema)
     else:
-        parallelism = spark.sparkContext.defaultParallelism
-        q_blocks = max(1, math.ceil(n_queries / query_block_rows))
-        i_blocks = max(math.ceil(n_items / item_block_rows), math.ceil(parallelism / q_blocks))
-        i_blocks = min(i_blocks, n_items)
+        q_blocks, i_blocks = block_counts(
+            n_queries, n_items, query_block_rows, item_block_rows, spark.sparkContext.defaultParallelism
+        )
         # Both sides must give the block keys the same type, or equal keys
         # would hash to different shuffle partitions.
         qb = q.withColumn("qb", block_of("qk", q_blocks)).withColumn("ib", every_block(i_blocks))
@@ -142,3 +155,72 @@ def nearest(
         F.col("ik").alias(item_key),
         "score",
     )
+
+
+def nearest_in_groups(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int = 5,
+    query_key: str = "question",
+    item_key: str = "product_id",
+    group: str = "cell",
+    query_vector: str = "embeddings",
+    item_vector: str = "embeddings",
+    exclude_self: bool = False,
+    decimals: int | None = None,
+    query_block_rows: int = 2048,
+    item_block_rows: int = 16384,
+    rank_col: str = "rank",
+) -> DataFrame:
+    """Top ``k`` items per query, scoring a query only against the items of
+    the groups it is listed with (a query row per probed group).
+
+    Each group's items are split into blocks of at most ``item_block_rows``,
+    so one large group never lands in a single task. The number of groups
+    must be small enough to collect their sizes (cells of a coarse index)."""
+    spark = queries.sparkSession
+    q = queries.select(
+        F.col(query_key).alias("qk"), F.col(query_vector).alias("qv"), F.col(group).cast("int").alias("g")
+    ).where(F.col("qv").isNotNull())
+    i = items.select(
+        F.col(item_key).cast("bigint").alias("ik"), F.col(item_vector).alias("iv"), F.col(group).cast("int").alias("g")
+    ).where(F.col("iv").isNotNull())
+    sizes = i.groupBy("g").count().collect()
+    n_query_rows = q.count()
+    key_type = q.schema["qk"].dataType
+    out_schema = T.StructType(
+        [T.StructField("qk", key_type, True), T.StructField("ik", T.LongType(), True), T.StructField("score", T.DoubleType(), True)]
+    )
+    if not sizes or n_query_rows == 0:
+        cells = spark.createDataFrame([], out_schema)
+    else:
+        q_blocks = max(1, math.ceil(n_query_rows / query_block_rows))
+        blocks = spark.createDataFrame(
+            [(int(r["g"]), max(1, math.ceil(r["count"] / item_block_rows))) for r in sizes], "g int, nb int"
+        )
+        # One row per group: a small, size-bounded broadcast side.
+        qb = (
+            q.join(F.broadcast(blocks), "g")
+            .withColumn("qb", block_of("qk", q_blocks))
+            .withColumn("ib", F.explode(F.sequence(F.lit(0), F.col("nb") - 1).cast("array<int>")))
+            .drop("nb")
+        )
+        ib = (
+            i.join(F.broadcast(blocks), "g")
+            .withColumn("ib", F.pmod(F.xxhash64("ik"), F.col("nb")).cast("int"))
+            .withColumn("qb", every_block(q_blocks))
+            .drop("nb")
+        )
+        cells = (
+            qb.groupBy("g", "qb", "ib")
+            .cogroup(ib.groupBy("g", "qb", "ib"))
+            .applyInPandas(_cell_scorer(k, exclude_self, decimals), out_schema)
+        )
+    w = Window.partitionBy("qk").orderBy(F.desc("score"), F.asc("ik"))
+    ranked = cells.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    return ranked.select(
+        F.col("qk").alias(query_key),
+        F.col(rank_col).cast("int").alias(rank_col),
+        F.col("ik").alias(item_key),
+        "score",
+    )
