@@ -55,7 +55,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return root
     root = tempfile.mkdtemp(prefix="vitrine-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
