@@ -21,12 +21,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.embedding import sum_of_squares
 from vitrine.operators.search import nearest, nearest_in_groups
 
 
@@ -37,12 +37,18 @@ class CellIndex:
     iterations: int
 
 
+def _normalize(df: DataFrame, vec: str) -> DataFrame:
+    """Scale ``vec`` to unit length with Spark ML's L2 normalizer (JVM);
+    zero vectors drop."""
+    as_vector = df.withColumn("_v", array_to_vector(vec)).drop(vec)
+    scaled = Normalizer(p=2.0, inputCol="_v", outputCol="_u").transform(as_vector)
+    out = scaled.withColumn(vec, vector_to_array("_u")).drop("_v", "_u")
+    return out.where(F.exists(vec, lambda x: x != 0))
+
+
 def unit_vectors(df: DataFrame, key: str = "product_id", vec: str = "embeddings") -> DataFrame:
-    """Vectors scaled to unit length (JVM expression); zero vectors drop."""
-    ss = sum_of_squares(F.col(vec))
-    return df.select(key, F.transform(vec, lambda x: x.cast("double") / F.sqrt(ss)).alias(vec), ss.alias("_ss")).where(
-        F.col("_ss") > 0
-    ).drop("_ss")
+    """Vectors scaled to unit length; zero vectors drop."""
+    return _normalize(df.select(key, vec), vec)
 
 
 def _centroids(assigned: DataFrame, vec: str = "embeddings") -> DataFrame:
@@ -51,10 +57,9 @@ def _centroids(assigned: DataFrame, vec: str = "embeddings") -> DataFrame:
         assigned.select("cell", array_to_vector(vec).alias("_v"))
         .groupBy("cell")
         .agg(Summarizer.metrics("sum").summary(F.col("_v")).alias("_s"))
-        .select("cell", vector_to_array(F.col("_s.sum")).alias("_sum"))
+        .select("cell", vector_to_array(F.col("_s.sum")).alias(vec))
     )
-    norm = F.sqrt(sum_of_squares(F.col("_sum")))
-    return sums.select("cell", F.transform("_sum", lambda x: x / norm).alias(vec))
+    return _normalize(sums, vec)
 
 
 def _assign(units: DataFrame, centroids: DataFrame, key: str, vec: str) -> DataFrame:
