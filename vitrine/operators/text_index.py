@@ -28,12 +28,17 @@ class IndexResult:
 
 
 def check_keys(df: DataFrame, key: str) -> None:
-    """Reject a source whose key is NULL or repeated."""
-    bad = df.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).limit(1).collect()
+    """Reject a source whose key is NULL or repeated. Run on stored rows, the
+    check reads the key column only."""
+    bad = df.select(key).groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).limit(1).collect()
     if bad:
         raise ValueError(f"index key {key!r} is NULL or repeated, e.g. {bad[0][key]!r}")
 
 
+def _key_check(key: str):
+    return lambda stored: check_keys(stored, key)
+
+
 def _meta(source: DataFrame, key: str, text_col: str, embedder, action: str) -> dict:
     schema = source.drop("embeddings").schema.json()
     return {
@@ -50,10 +55,10 @@ def build(source: DataFrame, root: str, key: str = "product_id", text_col: str =
           embedder=None, action: str = "build", extra_meta: dict | None = None) -> IndexResult:
     """Embed the text column of every source row and commit a new version."""
     embedder = embedder or HashingEmbedder()
-    check_keys(source, key)
     rows = source.withColumn("embeddings", embedder.embed(F.col(text_col)))
     table = VersionedTable(source.sparkSession, root)
-    version = table.commit(rows, {**_meta(source, key, text_col, embedder, action), **(extra_meta or {})})
+    meta = {**_meta(source, key, text_col, embedder, action), **(extra_meta or {})}
+    version = table.commit(rows, meta, validate=_key_check(key))
     return IndexResult(action, version, table.read(version))
 
 
@@ -64,7 +69,6 @@ def sync(source: DataFrame, root: str, key: str = "product_id", text_col: str =
     Rows whose key and search text are already indexed keep their vector;
     new or changed text is embedded; keys gone from the source leave."""
     embedder = embedder or HashingEmbedder()
-    check_keys(source, key)
     table = VersionedTable(source.sparkSession, root)
     current = table.current()
     stored = table.read(current).select(
@@ -75,7 +79,8 @@ def sync(source: DataFrame, root: str, key: str = "product_id", text_col: str =
     kept = joined.where(unchanged).withColumn("embeddings", F.col("_old_vec"))
     fresh = joined.where(~unchanged).withColumn("embeddings", embedder.embed(F.col(text_col)))
     rows = kept.unionByName(fresh).drop("_old_text", "_old_vec")
-    version = table.commit(rows, {**_meta(source, key, text_col, embedder, "sync"), **(extra_meta or {})})
+    meta = {**_meta(source, key, text_col, embedder, "sync"), **(extra_meta or {})}
+    version = table.commit(rows, meta, validate=_key_check(key))
     return IndexResult("sync", version, table.read(version))
 
 

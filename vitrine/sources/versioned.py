@@ -14,6 +14,7 @@ deletes what it did not create in the same call.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -68,14 +69,23 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.format(self.fmt).load(v.data_path)
 
-    def commit(self, df: DataFrame, meta: dict, version: int | None = None) -> Version:
+    def commit(
+        self,
+        df: DataFrame,
+        meta: dict,
+        version: int | None = None,
+        validate: Callable[[DataFrame], None] | None = None,
+    ) -> Version:
         """Write ``df`` as a new version (or replace ``version``), then switch
-        the manifest to it."""
+        the manifest to it. ``validate`` runs on the written data before the
+        switch; if it raises, the version stays invisible."""
         if version is None:
             cur = self.current()
             version = 0 if cur is None else cur.version + 1
         data_path = f"{self.root}/v={version:012d}"
         df.write.format(self.fmt).mode("overwrite").save(data_path)
+        if validate is not None:
+            validate(self.spark.read.format(self.fmt).load(data_path))
         entry = self.spark.createDataFrame(
             [(int(version), data_path, json.dumps(meta, sort_keys=True))], MANIFEST_SCHEMA
         )
