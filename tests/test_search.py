@@ -67,3 +67,29 @@ def test_description_vectors_and_form_match_sql(spark, mid_dir):
     con = duck_for(mid_dir)
     assert_same_rows(jobs.embed_product_descriptions(spark, mid_dir), con, jobs.PRODUCT_DESCRIPTION_VECTORS_SQL)
     assert_same_rows(jobs.answer_request(spark, mid_dir), con, jobs.ANSWER_REQUEST_SQL)
+
+
+def test_index_rejects_repeated_keys_and_stays_invisible(spark):
+    import pytest
+
+    from vitrine.operators import text_index
+    from vitrine.session import work_dir
+    from vitrine.sources.versioned import VersionedTable
+
+    root = work_dir(spark, "test_bad_index")
+    good = spark.createDataFrame([(1, "red dress"), (2, "blue shirt")], "product_id long, combined_column string")
+    text_index.build(good, root)
+    bad = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "product_id long, combined_column string")
+    with pytest.raises(ValueError):
+        text_index.build(bad, root)
+    current = VersionedTable(spark, root).read()
+    assert sorted(r.product_id for r in current.collect()) == [1, 2]
+
+
+def test_filters_and_columns_reach_the_scan(spark, small_dir):
+    from vitrine.plans import shoppers as shopper_jobs
+
+    plan = shopper_jobs.customer_lookup(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,1)]" in plan
+    index_plan = jobs.embed_questions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<question:string>" in index_plan
