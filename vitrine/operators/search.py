@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,17 @@ from pyspark.sql import types as T
 _CHUNK_ROWS = 256
 
 
+def _arrow_type(data_type: T.DataType) -> pa.DataType:
+    """Arrow type of a query key column."""
+    if isinstance(data_type, T.StringType):
+        return pa.string()
+    if isinstance(data_type, T.LongType):
+        return pa.int64()
+    if isinstance(data_type, T.IntegerType):
+        return pa.int32()
+    raise TypeError(f"unsupported query key type {data_type.simpleString()}")
+
+
 def top_k_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column indices of the top k of each row of ``scores``, by
     score descending then column ascending (columns are in key order)."""
@@ -68,37 +79,57 @@ def block_counts(n_queries: int, n_items: int, query_block_rows: int, item_block
     return q_blocks, i_blocks
 
 
-def _cell_scorer(k: int, exclude_self: bool, decimals: int | None):
-    def score_cell(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"qk": queries["qk"].iloc[:0], "ik": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
-        if queries.empty or items.empty:
+def _matrix(table: pa.Table, column: str) -> np.ndarray:
+    """A list<float> Arrow column as a dense float64 matrix (one row per
+    element), read straight from the flat value buffer."""
+    arr = table.column(column).combine_chunks()
+    n = len(arr)
+    if n == 0:
+        return np.zeros((0, 0))
+    flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    if flat.size % n:
+        raise ValueError(f"vectors of {column} differ in length")
+    return flat.reshape(n, flat.size // n)
+
+
+def _cell_scorer(k: int, exclude_self: bool, decimals: int | None, key_type: pa.DataType):
+    out_schema = pa.schema([("qk", key_type), ("ik", pa.int64()), ("score", pa.float64())])
+
+    def score_cell(queries: pa.Table, items: pa.Table) -> pa.Table:
+        empty = out_schema.empty_table()
+        if queries.num_rows == 0 or items.num_rows == 0:
             return empty
-        items = items.sort_values("ik", kind="stable")
-        item_keys = items["ik"].to_numpy()
-        mat = np.stack(items["iv"].to_numpy()).astype(np.float64)
+        items = items.sort_by("ik")
+        item_keys = items.column("ik").to_numpy()
+        mat = _matrix(items, "iv")
         item_ss = np.einsum("ij,ij->i", mat, mat)
         keep = item_ss > 0
         mat, item_ss, item_keys = mat[keep], item_ss[keep], item_keys[keep]
         if len(item_keys) == 0:
             return empty
-        qmat = np.stack(queries["qv"].to_numpy()).astype(np.float64)
+        qmat = _matrix(queries, "qv")
+        if qmat.shape[1] != mat.shape[1]:
+            raise ValueError(f"query vectors have {qmat.shape[1]} values, items {mat.shape[1]}")
         query_ss = np.einsum("ij,ij->i", qmat, qmat)
-        qkeys = queries["qk"].to_numpy()
-        live = query_ss > 0
-        qmat, query_ss, qkeys = qmat[live], query_ss[live], qkeys[live]
-        out = []
-        for start in range(0, len(qkeys), _CHUNK_ROWS):
+        live = np.nonzero(query_ss > 0)[0]
+        qkeys = queries.column("qk").combine_chunks().take(pa.array(live, type=pa.int64()))
+        qmat, query_ss = qmat[live], query_ss[live]
+        parts = []
+        for start in range(0, len(live), _CHUNK_ROWS):
             stop = start + _CHUNK_ROWS
             scores = (qmat[start:stop] @ mat.T) / np.sqrt(query_ss[start:stop, None] * item_ss[None, :])
             if decimals is not None:
                 scores = np.round(scores, decimals)
             if exclude_self:
-                scores[qkeys[start:stop, None] == item_keys[None, :]] = -np.inf
+                own = qkeys.slice(start, stop - start).to_numpy(zero_copy_only=False)
+                scores[own[:, None] == item_keys[None, :]] = -np.inf
             r, c = top_k_rows(scores, k)
             s = scores[r, c]
             ok = np.isfinite(s)
-            out.append(pd.DataFrame({"qk": qkeys[start:stop][r[ok]], "ik": item_keys[c[ok]], "score": s[ok]}))
-        return pd.concat(out, ignore_index=True) if out else empty
+            rows = pa.array(start + r[ok], type=pa.int64())
+            parts.append(pa.table({"qk": qkeys.take(rows), "ik": pa.array(item_keys[c[ok]], type=pa.int64()),
+                                   "score": pa.array(s[ok], type=pa.float64())}, schema=out_schema))
+        return pa.concat_tables(parts) if parts else empty
 
     return score_cell
 
@@ -145,7 +176,7 @@ def nearest(
         cells = (
             qb.groupBy("qb", "ib")
             .cogroup(ib.groupBy("qb", "ib"))
-            .applyInPandas(_cell_scorer(k, exclude_self, decimals), out_schema)
+            .applyInArrow(_cell_scorer(k, exclude_self, decimals, _arrow_type(key_type)), out_schema)
         )
     w = Window.partitionBy("qk").orderBy(F.desc("score"), F.asc("ik"))
     ranked = cells.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
@@ -214,7 +245,7 @@ def nearest_in_groups(
         cells = (
             qb.groupBy("g", "qb", "ib")
             .cogroup(ib.groupBy("g", "qb", "ib"))
-            .applyInPandas(_cell_scorer(k, exclude_self, decimals), out_schema)
+            .applyInArrow(_cell_scorer(k, exclude_self, decimals, _arrow_type(key_type)), out_schema)
         )
     w = Window.partitionBy("qk").orderBy(F.desc("score"), F.asc("ik"))
     ranked = cells.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
