@@ -93,3 +93,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,1)]" in plan
     index_plan = jobs.embed_questions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<question:string>" in index_plan
+
+
+def test_stored_index_is_reused_for_the_same_catalog_files(spark, small_dir):
+    first = jobs.current_text_index(spark, small_dir).inputFiles()
+    again = jobs.current_text_index(spark, small_dir).inputFiles()
+    assert first == again

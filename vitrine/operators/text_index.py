@@ -52,14 +52,14 @@ def _meta(source: DataFrame, key: str, text_col: str, embedder, action: str) ->
 
 
 def build(source: DataFrame, root: str, key: str = "product_id", text_col: str = SEARCH_TEXT_COLUMN,
-          embedder=None, action: str = "build", extra_meta: dict | None = None) -> IndexResult:
+          embedder=None, action: str = "build", extra_meta: dict | None = None, version: int | None = None) -> IndexResult:
     """Embed the text column of every source row and commit a new version."""
     embedder = embedder or HashingEmbedder()
     rows = source.withColumn("embeddings", embedder.embed(F.col(text_col)))
     table = VersionedTable(source.sparkSession, root)
     meta = {**_meta(source, key, text_col, embedder, action), **(extra_meta or {})}
-    version = table.commit(rows, meta, validate=_key_check(key))
-    return IndexResult(action, version, table.read(version))
+    committed = table.commit(rows, meta, version=version, validate=_key_check(key))
+    return IndexResult(action, committed, table.read(committed))
 
 
 def sync(source: DataFrame, root: str, key: str = "product_id", text_col: str = SEARCH_TEXT_COLUMN,

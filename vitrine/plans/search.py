@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +13,10 @@ from vitrine.functions.embedding import HashingEmbedder
 from vitrine.operators import catalog as cat
 from vitrine.operators import text_index, text_search
 from vitrine.plans.catalog import COMPLETE_PREDICATE_SQL, LATEST_CATALOG_SQL, SEARCH_TEXT_SQL, raw_catalog
-from vitrine.session import work_dir
+from vitrine.session import shared_dir, work_dir
 from vitrine.sources.sinks import CHANGE_TRACKING, create_table_as
 from vitrine.sources.tables import IMAGES_TYPE, PRODUCT_COLUMNS, read_table
+from vitrine.sources.versioned import VersionedTable
 
 SAMPLE_QUESTION = "business dress"
 FORM_CUSTOMER = "1"
@@ -26,6 +31,27 @@ def text_index_rows(spark: SparkSession, tables_dir: str, label: str = "text_ind
     return text_index.build(source, work_dir(spark, label)).rows
 
 
+def current_text_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored text index for this catalog, built once and reused.
+
+    The index lives in a stable shared folder keyed by the catalog location;
+    its manifest records the exact catalog files it was built from, and any
+    change to that file list (a rewrite of the table) triggers a new build."""
+    raw = raw_catalog(spark, tables_dir)
+    files = sorted(raw.inputFiles())
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:16]
+    table = VersionedTable(spark, shared_dir(spark, f"text_index-{key}"))
+    current = table.current()
+    if current is not None and current.meta.get("source_files") == files:
+        return table.read(current)
+    # A fresh version number per build: two jobs building at once write
+    # separate folders instead of overwriting each other's files.
+    built = text_index.build(
+        cat.index_source(raw), table.root, extra_meta={"source_files": files}, version=time.time_ns() // 1000
+    )
+    return built.rows
+
+
 def embed_product_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's current description and its vector, stored as an
     id-and-description table and an id-and-vector table."""
@@ -48,19 +74,19 @@ def embed_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_by_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five products nearest to the sample question."""
-    index = text_index_rows(spark, tables_dir)
+    index = current_text_index(spark, tables_dir)
     return text_search.search_by_text(index, SAMPLE_QUESTION, TOP_K, columns=PRODUCT_COLUMNS + [cat.SEARCH_TEXT_COLUMN])
 
 
 def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest products for every search request."""
-    index = text_index_rows(spark, tables_dir)
+    index = current_text_index(spark, tables_dir)
     return text_search.search_batch(index, read_table(spark, tables_dir, "search_requests"), TOP_K)
 
 
 def result_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered image URLs of every request's hits."""
-    index = text_index_rows(spark, tables_dir)
+    index = current_text_index(spark, tables_dir)
     return text_search.result_images(index, read_table(spark, tables_dir, "search_requests"), TOP_K)
 
 
@@ -80,7 +106,7 @@ def answer_form(index: DataFrame, customer_id: str, question: str, k: int = TOP_
 
 
 def answer_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return answer_form(text_index_rows(spark, tables_dir), FORM_CUSTOMER, FORM_QUESTION)
+    return answer_form(current_text_index(spark, tables_dir), FORM_CUSTOMER, FORM_QUESTION)
 
 
 # ---------------------------------------------------------------------------

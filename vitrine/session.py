@@ -58,6 +58,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def shared_dir(spark: SparkSession, label: str) -> str:
+    """A stable folder under the shared checkpoint folder, for artifacts that
+    later jobs of the same deployment reuse (such as a built index)."""
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    return f"{root.rstrip('/')}/vitrine/shared/{label}"
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
