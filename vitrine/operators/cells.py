@@ -132,12 +132,17 @@ def approximate_nearest(
     exclude_self: bool = False,
     decimals: int | None = None,
 ) -> DataFrame:
-    """Top k by exact cosine among the items of each query's probed cells."""
+    """Top k by exact cosine among the items of each query's probed cells.
+    ``items`` may already carry ``cell`` (an index stored partitioned by
+    cell); otherwise the assignments are joined on."""
     sizes = index.assignments.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
     n_cells = index.centroids.count()
     probes = probe_cells(queries, index.centroids, sizes, n_cells, n_probes, k + (1 if exclude_self else 0), query_key, vec)
     probing = queries.select(query_key, vec).join(probes, query_key)
-    cells = items.select(item_key, vec).join(index.assignments.withColumnRenamed(index.assignments.columns[0], item_key), item_key)
+    if "cell" in items.columns:
+        cells = items.select(item_key, vec, "cell")
+    else:
+        cells = items.select(item_key, vec).join(index.assignments.withColumnRenamed(index.assignments.columns[0], item_key), item_key)
     return nearest_in_groups(
         probing, cells, k, query_key=query_key, item_key=item_key, group="cell",
         query_vector=vec, item_vector=vec, exclude_self=exclude_self, decimals=decimals,

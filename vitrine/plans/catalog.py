@@ -48,7 +48,7 @@ def catalog_search_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw product row plus its search text, written as the first
     catalog table (overwriting any earlier one)."""
     df = cat.with_search_text(raw_catalog(spark, tables_dir))
-    return write_table(df, work_dir(spark, "catalog_search_text"), mode="overwrite")
+    return write_table(df, work_dir(spark, "catalog_search_text"), mode="overwrite", name="catalog_with_search_text")
 
 
 def prepare_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,14 +58,18 @@ def prepare_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     (overwrite), the 15 product columns (rows and schema replaced) and the
     complete rows that feed the index (schema merged, change tracking on)."""
     root = work_dir(spark, "prepare_catalog")
-    with_text = write_table(cat.with_search_text(raw_catalog(spark, tables_dir)), f"{root}/with_search_text")
+    with_text = write_table(
+        cat.with_search_text(raw_catalog(spark, tables_dir)), f"{root}/with_search_text", name="catalog_with_search_text"
+    )
     products = write_table(
-        with_text.select(*PRODUCT_COLUMNS, cat.SEARCH_TEXT_COLUMN), f"{root}/products", mode="replace_schema"
+        with_text.select(*PRODUCT_COLUMNS, cat.SEARCH_TEXT_COLUMN), f"{root}/products", mode="replace_schema",
+        name="catalog_products",
     )
     return write_table(
         cat.drop_incomplete(products),
         f"{root}/index_source",
         mode="merge_schema",
+        name="catalog_index_source",
         properties=CHANGE_TRACKING,
     )
 

@@ -19,30 +19,34 @@ FIRST_PROBES = 4
 log = logging.getLogger(__name__)
 
 
-def cell_index(spark: SparkSession, index: DataFrame, root: str, k: int = N_CELLS) -> cells.CellIndex:
-    """Cluster the index vectors and store assignments and centroids with
-    the index, for later probing."""
+def cell_index(spark: SparkSession, index: DataFrame, root: str, k: int = N_CELLS) -> tuple[cells.CellIndex, DataFrame]:
+    """Cluster the index vectors; store the vectors partitioned by cell and
+    the centroids beside them, for later probing. Returns the cell index and
+    the stored ``product_id, embeddings, cell`` rows."""
     built = cells.spherical_kmeans(index, k)
-    built.assignments.write.mode("overwrite").parquet(f"{root}/cells")
+    members = index.select("product_id", "embeddings").join(built.assignments, "product_id")
+    members.write.mode("overwrite").partitionBy("cell").parquet(f"{root}/cells")
     built.centroids.write.mode("overwrite").parquet(f"{root}/centroids")
-    return cells.CellIndex(spark.read.parquet(f"{root}/cells"), spark.read.parquet(f"{root}/centroids"), built.iterations)
+    stored = spark.read.parquet(f"{root}/cells")
+    return cells.CellIndex(stored.select("product_id", "cell"), spark.read.parquet(f"{root}/centroids"), built.iterations), stored
 
 
 def cluster_product_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indexed product's cell of a spherical k-means fixed point."""
     index = vector_index_rows(spark, tables_dir)
-    return cell_index(spark, index, work_dir(spark, "vector_cells")).assignments
+    built, _ = cell_index(spark, index, work_dir(spark, "vector_cells"))
+    return built.assignments
 
 
-def _search_with_recall(spark: SparkSession, queries: DataFrame, index: DataFrame, built: cells.CellIndex, key: str,
-                        exclude_self: bool, root: str) -> DataFrame:
+def _search_with_recall(spark: SparkSession, queries: DataFrame, index: DataFrame, built: cells.CellIndex,
+                        members: DataFrame, key: str, exclude_self: bool, root: str) -> DataFrame:
     """Probe more cells until the measured recall at k meets the target."""
     exact = nearest(queries, index, TOP_K, query_key=key, exclude_self=exclude_self, decimals=SCORE_DECIMALS).checkpoint()
     n_cells = built.centroids.count()
     probes = FIRST_PROBES
     while True:
         approx = cells.approximate_nearest(
-            queries, index, built, TOP_K, probes, query_key=key, exclude_self=exclude_self, decimals=SCORE_DECIMALS
+            queries, members, built, TOP_K, probes, query_key=key, exclude_self=exclude_self, decimals=SCORE_DECIMALS
         ).checkpoint()
         recall = cells.recall_at_k(approx, exact, key, TOP_K)
         if recall >= TARGET_RECALL or probes >= n_cells:
@@ -58,9 +62,9 @@ def search_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate top five for every cached question vector."""
     root = work_dir(spark, "approximate_search")
     index = vector_index_rows(spark, tables_dir)
-    built = cell_index(spark, index, root)
+    built, members = cell_index(spark, index, root)
     questions = normalized_question_vectors(spark, tables_dir)
-    return _search_with_recall(spark, questions, index, built, "question", False, root).select(
+    return _search_with_recall(spark, questions, index, built, members, "question", False, root).select(
         "question", "rank", "product_id", "score"
     )
 
@@ -69,7 +73,7 @@ def similar_products_approximate(spark: SparkSession, tables_dir: str) -> DataFr
     """Approximate five nearest other products for every indexed product."""
     root = work_dir(spark, "approximate_similar")
     index = vector_index_rows(spark, tables_dir)
-    built = cell_index(spark, index, root)
+    built, members = cell_index(spark, index, root)
     queries = index.withColumnRenamed("product_id", "query_id")
-    out = _search_with_recall(spark, queries, index, built, "query_id", True, root)
+    out = _search_with_recall(spark, queries, index, built, members, "query_id", True, root)
     return out.select(F.col("query_id").alias("product_id"), "rank", F.col("product_id").alias("similar_id"), "score")

@@ -58,8 +58,10 @@ def embed_product_descriptions(spark: SparkSession, tables_dir: str) -> DataFram
     root = work_dir(spark, "product_descriptions")
     current = cat.latest_rows(raw_catalog(spark, tables_dir)).select("product_id", "product_description")
     rows = current.withColumn("embeddings", HashingEmbedder().embed(F.col("product_description"))).checkpoint()
-    create_table_as(rows.select("product_id", "product_description"), None, f"{root}/descriptions")
-    create_table_as(rows.select("product_id", "embeddings"), None, f"{root}/vectors", properties=CHANGE_TRACKING)
+    create_table_as(rows.select("product_id", "product_description"), "product_descriptions", f"{root}/descriptions")
+    create_table_as(
+        rows.select("product_id", "embeddings"), "product_description_vectors", f"{root}/vectors", properties=CHANGE_TRACKING
+    )
     return rows
 
 
