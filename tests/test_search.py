@@ -99,3 +99,18 @@ def test_stored_index_is_reused_for_the_same_catalog_files(spark, small_dir):
     first = jobs.current_text_index(spark, small_dir).inputFiles()
     again = jobs.current_text_index(spark, small_dir).inputFiles()
     assert first == again
+
+
+def _length_model():
+    """A made-up model for the test: a text's length and word count."""
+    def embed(texts):
+        return [[float(len(t)), float(len(t.split())), 0.0] for t in texts]
+    return embed
+
+
+def test_user_model_embedder(spark):
+    from vitrine.functions.embedding import BatchEmbedder, embed_column
+
+    df = spark.createDataFrame([(1, "ab cd"), (2, None), (3, "")], "id int, t string")
+    out = {r.id: r.embeddings for r in embed_column(df, "t", BatchEmbedder("length", 3, _length_model)).collect()}
+    assert out == {1: [5.0, 2.0, 0.0], 2: None, 3: [0.0, 0.0, 0.0]}

@@ -95,15 +95,17 @@ class BatchEmbedder:
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             model = factory()
             for texts in batches:
-                present = texts.notna()
-                out = pd.Series([None] * len(texts), dtype=object)
-                if present.any():
-                    vectors = model(texts[present].tolist())
-                    for i, v in zip(texts[present].index, vectors):
+                present = np.nonzero(texts.notna().to_numpy())[0]
+                values: list = [None] * len(texts)
+                if len(present):
+                    vectors = model(texts.iloc[present].tolist())
+                    if len(vectors) != len(present):
+                        raise ValueError("the model returned a wrong number of vectors")
+                    for i, v in zip(present, vectors):
                         if len(v) != dim:
                             raise ValueError(f"model returned {len(v)} values, expected {dim}")
-                        out.iloc[i] = np.asarray(v, dtype=np.float32)
-                yield out
+                        values[i] = np.asarray(v, dtype=np.float32)
+                yield pd.Series(values, dtype=object)
 
         return run(text)
 
@@ -113,7 +115,3 @@ def embed_column(df, text_col: str, embedder=None, out: str = "embeddings"):
     embedder = embedder or HashingEmbedder()
     return df.withColumn(out, embedder.embed(F.col(text_col)))
 
-
-def sum_of_squares(vec: Column) -> Column:
-    """Sum of squared elements in double precision (JVM expression)."""
-    return F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double"))
