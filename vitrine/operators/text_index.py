@@ -97,3 +97,26 @@ def refresh(source: DataFrame, root: str, key: str = "product_id", text_col: str
     if not same:
         return build(source, root, key, text_col, embedder, action="rebuild")
     return sync(source, root, key, text_col, embedder)
+
+
+def sync_keys(source: DataFrame, touched: DataFrame, root: str, key: str = "product_id",
+              text_col: str = SEARCH_TEXT_COLUMN, embedder=None, extra_meta: dict | None = None) -> IndexResult:
+    """Sync only the keys in ``touched``: ``source`` holds their current
+    complete rows (keys absent from it leave the index). Rows of other keys
+    are copied from the current version untouched."""
+    embedder = embedder or HashingEmbedder()
+    table = VersionedTable(source.sparkSession, root)
+    stored = table.read(table.current())
+    keys = touched.select(key).distinct()
+    untouched = stored.join(keys, key, "left_anti")
+    old = stored.join(keys, key, "left_semi").select(
+        F.col(key), F.col(text_col).alias("_old_text"), F.col("embeddings").alias("_old_vec")
+    )
+    joined = source.join(keys, key, "left_semi").join(old, key, "left")
+    unchanged = F.col("_old_text").isNotNull() & (F.col("_old_text") == F.col(text_col)) & F.col("_old_vec").isNotNull()
+    kept = joined.where(unchanged).withColumn("embeddings", F.col("_old_vec"))
+    fresh = joined.where(~unchanged).withColumn("embeddings", embedder.embed(F.col(text_col)))
+    changed = kept.unionByName(fresh).drop("_old_text", "_old_vec").select(*stored.columns)
+    meta = {**_meta(source, key, text_col, embedder, "sync"), **(extra_meta or {})}
+    committed = table.commit(untouched.unionByName(changed), meta, validate=_key_check(key))
+    return IndexResult("sync", committed, table.read(committed))
