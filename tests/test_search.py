@@ -114,3 +114,14 @@ def test_user_model_embedder(spark):
     df = spark.createDataFrame([(1, "ab cd"), (2, None), (3, "")], "id int, t string")
     out = {r.id: r.embeddings for r in embed_column(df, "t", BatchEmbedder("length", 3, _length_model)).collect()}
     assert out == {1: [5.0, 2.0, 0.0], 2: None, 3: [0.0, 0.0, 0.0]}
+
+
+def test_search_plans_have_no_cross_join(spark, small_dir):
+    from vitrine.sources.tables import read_table
+    from vitrine.operators import text_search
+
+    index = jobs.current_text_index(spark, small_dir)
+    requests = read_table(spark, small_dir, "search_requests")
+    for df in (text_search.search_batch(index, requests), text_search.result_images(index, requests)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -194,7 +194,7 @@ _FIRST_URL = (
 )
 
 RESULT_IMAGES_SQL = f"""
-SELECT request_id, list(struct_pack(url := url) ORDER BY rank) FILTER (WHERE url IS NOT NULL) AS images
+SELECT request_id, coalesce(list(struct_pack(url := url) ORDER BY rank) FILTER (WHERE url IS NOT NULL), []) AS images
 FROM (SELECT b.request_id, b.rank, {_FIRST_URL} AS url
       FROM ({SEARCH_BATCH_SQL}) b JOIN ({TEXT_INDEX_SOURCE_SQL}) c USING (product_id))
 GROUP BY request_id"""
