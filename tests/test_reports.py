@@ -5,3 +5,16 @@ from vitrine.plans import reports
 def test_seller_coverage_matches_sql(spark, mid_dir, odd_dir):
     for tables in (mid_dir, odd_dir):
         assert_same_rows(reports.seller_index_coverage(spark, tables), duck_for(tables), reports.SELLER_INDEX_COVERAGE_SQL)
+
+
+def test_price_history_matches_sql(spark, mid_dir, odd_dir):
+    for tables in (mid_dir, odd_dir):
+        assert_same_rows(reports.price_history(spark, tables), duck_for(tables), reports.PRICE_HISTORY_SQL)
+
+
+def test_parse_price(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(" Rs. 1,299\t",), ("799",), ("n/a",), (None,)], "p string")
+    got = [r[0] for r in df.select(reports.parse_price(F.col("p"))).collect()]
+    assert [None if g is None else float(g) for g in got] == [1299.0, 799.0, None, None]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import any_missing
@@ -40,3 +40,40 @@ SELECT c.seller_name, count(*) AS products,
   count(*) FILTER (WHERE v.embedded_at >= c.last_updated_dt_utc) AS current_vectors
 FROM ({LATEST_CATALOG_SQL}) c LEFT JOIN ({VECTOR_INDEX_SQL}) v ON v.product_id = c.product_id
 GROUP BY c.seller_name"""
+
+
+# Prices are text such as "1,299" or "Rs. 1,299", possibly padded with white
+# space: strip the padding and the currency prefix, drop thousands commas.
+PRICE_TYPE = "decimal(12,2)"
+
+
+def parse_price(text: F.Column) -> F.Column:
+    """Price text to a decimal; NULL when it does not parse."""
+    bare = F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+$", ""), r"^Rs\.\s*", "")
+    return F.regexp_replace(bare, ",", "").try_cast(PRICE_TYPE)
+
+
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct scrape of a product: its price text, the parsed
+    price, the previous scrape's parsed price and the change. Re-scrapes
+    are few per product, so the per-product window stays small."""
+    scrapes = raw_catalog(spark, tables_dir).select("product_id", "last_updated_dt_utc", "final_price").dropDuplicates(
+        ["product_id", "last_updated_dt_utc"]
+    )
+    priced = scrapes.withColumn("price", parse_price(F.col("final_price")))
+    w = Window.partitionBy("product_id").orderBy("last_updated_dt_utc")
+    previous = F.lag("price").over(w)
+    return priced.select(
+        "product_id", "last_updated_dt_utc", "final_price", "price",
+        previous.alias("previous_price"), (F.col("price") - previous).cast(PRICE_TYPE).alias("price_change"),
+    )
+
+
+PRICE_HISTORY_SQL = """
+SELECT product_id, last_updated_dt_utc, final_price, price,
+  lag(price) OVER w AS previous_price, (price - lag(price) OVER w)::DECIMAL(12,2) AS price_change
+FROM (SELECT DISTINCT ON (product_id, last_updated_dt_utc) product_id, last_updated_dt_utc, final_price,
+        TRY_CAST(replace(regexp_replace(regexp_replace(final_price, '^\\s+|\\s+$', '', 'g'), '^Rs\\.\\s*', ''), ',', '')
+                 AS DECIMAL(12,2)) AS price
+      FROM catalog_raw)
+WINDOW w AS (PARTITION BY product_id ORDER BY last_updated_dt_utc)"""
