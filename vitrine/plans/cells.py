@@ -15,6 +15,8 @@ from vitrine.session import work_dir
 N_CELLS = 64
 TARGET_RECALL = 0.9
 FIRST_PROBES = 4
+# Queries used to estimate recall when there are more than this many.
+RECALL_QUERIES = 2000
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +42,23 @@ def cluster_product_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _search_with_recall(spark: SparkSession, queries: DataFrame, index: DataFrame, built: cells.CellIndex,
                         members: DataFrame, key: str, exclude_self: bool, root: str) -> DataFrame:
-    """Probe more cells until the measured recall at k meets the target."""
-    exact = nearest(queries, index, TOP_K, query_key=key, exclude_self=exclude_self, decimals=SCORE_DECIMALS).checkpoint()
+    """Probe more cells until the measured recall at k meets the target.
+
+    Recall is measured against exact search. With many queries it is
+    estimated on a random sample of about ``RECALL_QUERIES`` of them (the
+    answer still covers every query), so the check does not cost a full
+    exact search at scale."""
+    n_queries = queries.count()
+    measured = queries if n_queries <= RECALL_QUERIES else queries.sample(fraction=RECALL_QUERIES / n_queries, seed=7)
+    measured = measured.checkpoint()
+    exact = nearest(measured, index, TOP_K, query_key=key, exclude_self=exclude_self, decimals=SCORE_DECIMALS).checkpoint()
     n_cells = built.centroids.count()
     probes = FIRST_PROBES
     while True:
         approx = cells.approximate_nearest(
             queries, members, built, TOP_K, probes, query_key=key, exclude_self=exclude_self, decimals=SCORE_DECIMALS
         ).checkpoint()
-        recall = cells.recall_at_k(approx, exact, key, TOP_K)
+        recall = cells.recall_at_k(approx.join(measured.select(key), key, "left_semi"), exact, key, TOP_K)
         if recall >= TARGET_RECALL or probes >= n_cells:
             break
         probes = min(n_cells, probes * 2)
