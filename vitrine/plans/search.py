@@ -39,7 +39,8 @@ def current_text_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     change to that file list (a rewrite of the table) triggers a new build."""
     raw = raw_catalog(spark, tables_dir)
     files = sorted(raw.inputFiles())
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:16]
+    location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha1(location.encode("utf-8")).hexdigest()[:16]
     table = VersionedTable(spark, shared_dir(spark, f"text_index-{key}"))
     current = table.current()
     if current is not None and current.meta.get("source_files") == files:
