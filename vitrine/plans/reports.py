@@ -53,19 +53,46 @@ def parse_price(text: F.Column) -> F.Column:
     return F.regexp_replace(bare, ",", "").try_cast(PRICE_TYPE)
 
 
+def previous_in_order(df: DataFrame, key: str, order: str, value: str, parts: int) -> DataFrame:
+    """``df`` plus ``previous_<value>``: the value of the row before each row
+    within its key, in ``order``.
+
+    Skew-safe: rows are range-partitioned on ``(key, order)``, so one key
+    with a huge share of the rows spans several balanced partitions instead
+    of landing in one task. The lag is taken inside each range partition;
+    the first row of a partition takes the last row of the nearest earlier
+    non-empty partition (one row per partition, a bounded table)."""
+    # Stored once: range bounds come from a sample, so recomputing the
+    # partitioning could place rows differently in the two uses below.
+    ranged = df.repartitionByRange(parts, key, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    in_part = Window.partitionBy("_part").orderBy(key, order)
+    prev_key = F.lag(key).over(in_part)
+    out = ranged.withColumn("_prev_key", prev_key).withColumn("_prev", F.lag(value).over(in_part))
+    last = ranged.groupBy("_part").agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.struct(key, order)).alias("_last")
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(F.col("_part"), F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    # One row per partition: a size-bounded broadcast side.
+    joined = out.join(F.broadcast(carried), "_part", "left")
+    first_in_part = F.col("_prev_key").isNull()
+    from_before = F.when(F.col("_before.k") == F.col(key), F.col("_before.v"))
+    previous = F.when(first_in_part, from_before).when(F.col("_prev_key") == F.col(key), F.col("_prev"))
+    return joined.withColumn(f"previous_{value}", previous).drop("_part", "_prev_key", "_prev", "_before")
+
+
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct scrape of a product: its price text, the parsed
-    price, the previous scrape's parsed price and the change. Re-scrapes
-    are few per product, so the per-product window stays small."""
+    price, the previous scrape's parsed price and the change."""
     scrapes = raw_catalog(spark, tables_dir).select("product_id", "last_updated_dt_utc", "final_price").dropDuplicates(
         ["product_id", "last_updated_dt_utc"]
     )
     priced = scrapes.withColumn("price", parse_price(F.col("final_price")))
-    w = Window.partitionBy("product_id").orderBy("last_updated_dt_utc")
-    previous = F.lag("price").over(w)
-    return priced.select(
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with_prev = previous_in_order(priced, "product_id", "last_updated_dt_utc", "price", parts)
+    return with_prev.select(
         "product_id", "last_updated_dt_utc", "final_price", "price",
-        previous.alias("previous_price"), (F.col("price") - previous).cast(PRICE_TYPE).alias("price_change"),
+        "previous_price", (F.col("price") - F.col("previous_price")).cast(PRICE_TYPE).alias("price_change"),
     )
 
 
