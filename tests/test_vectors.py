@@ -48,3 +48,43 @@ def test_vector_searches_match_brute_force(spark, mid_dir):
     for r in sorted(sim, key=lambda r: (r.product_id, r.rank)):
         got.setdefault(r.product_id, []).append(r.similar_id)
     assert got == {p: [w[0] for w in ws] for p, ws in want.items()}
+
+
+def test_invalid_reasons_follow_their_order(spark):
+    import datetime as dt
+
+    from vitrine.operators import vectors as vec
+    from vitrine.sources.tables import PRODUCT_VECTORS_SCHEMA
+
+    t = dt.datetime(2024, 7, 1)
+    good = [0.1] * 1024
+    rows = [
+        (1, "fashion-embed-v1", t, None),           # wrong model wins over NULL
+        (2, "fashion-embed-v2", t, None),
+        (3, "fashion-embed-v2", t, [0.1] * 768),
+        (4, "fashion-embed-v2", t, [float("nan")] + [0.1] * 1023),
+        (5, "fashion-embed-v2", t, [0.0] * 1024),
+        (6, "fashion-embed-v2", t, good),
+        (6, "fashion-embed-v2", t, good),           # exact copy
+    ]
+    df = spark.createDataFrame(rows, PRODUCT_VECTORS_SCHEMA)
+    got = {r.product_id: r.reason for r in vec.quarantine(df).collect()}
+    assert got == {1: "wrong model", 2: "null vector", 3: "wrong length", 4: "non-finite", 5: "zero vector"}
+    assert [r.product_id for r in vec.latest_valid(df).collect()] == [6]
+
+
+def test_syncing_the_vector_index_twice_changes_nothing(spark, mid_dir):
+    from vitrine.operators import vectors as vec
+    from vitrine.session import work_dir
+    from vitrine.sources.versioned import VersionedTable
+
+    rows = jobs.vector_rows(spark, mid_dir)
+    root = work_dir(spark, "test_vector_sync")
+    vec.build(rows.where(rows.embedded_at < jobs.SYNC_CUTOFF), root)
+    first, changed = vec.sync(rows, root)
+    assert changed.count() > 0
+    second, changed_again = vec.sync(rows, root)
+    assert changed_again.count() == 0
+    table = VersionedTable(spark, root)
+    as_rows = lambda v: sorted((r.product_id, r.embedded_at) for r in table.read(v).collect())
+    assert as_rows(first) == as_rows(second)
