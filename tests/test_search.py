@@ -125,3 +125,21 @@ def test_search_plans_have_no_cross_join(spark, small_dir):
     for df in (text_search.search_batch(index, requests), text_search.result_images(index, requests)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_batch_rows_equal_single_searches(spark, small_dir):
+    from vitrine.operators import text_search
+
+    index = jobs.current_text_index(spark, small_dir)
+    # Made-up requests for the test: two spellings of one question and one other.
+    texts = ["Red  Kurta?", "red kurta", "blue denim jacket"]
+    requests = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "request_id long, question string")
+    batch = {}
+    for r in text_search.search_batch(index, requests).collect():
+        batch.setdefault(r.request_id, []).append((r.rank, r.product_id, r.score))
+    single = {}
+    for r in text_search.search_texts(spark, index, texts).collect():
+        single.setdefault(r.text, []).append((r.rank, r.product_id, r.score))
+    for i, t in enumerate(texts):
+        assert sorted(batch[i]) == sorted(single[t])
+    assert sorted(batch[0]) == sorted(batch[1])
