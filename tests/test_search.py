@@ -143,3 +143,21 @@ def test_batch_rows_equal_single_searches(spark, small_dir):
     for i, t in enumerate(texts):
         assert sorted(batch[i]) == sorted(single[t])
     assert sorted(batch[0]) == sorted(batch[1])
+
+
+def test_first_image_url_edge_cases(spark):
+    from vitrine.functions.text import first_image_url
+
+    cases = [
+        ('["https://x/1.jpg", "https://x/2.jpg"]', "https://x/1.jpg"),
+        ('  [ "u" ]', "u"),
+        ("[]", None),
+        ('[""]', None),
+        ("[1, \"u\"]", None),
+        ('{"a": "u"}', None),
+        ('["cut', None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(cases)], "i int, images string")
+    got = {r.i: r.u for r in df.select("i", first_image_url(F.col("images")).alias("u")).collect()}
+    assert [got[i] for i in range(len(cases))] == [w for _, w in cases]
