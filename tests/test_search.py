@@ -161,3 +161,19 @@ def test_first_image_url_edge_cases(spark):
     df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(cases)], "i int, images string")
     got = {r.i: r.u for r in df.select("i", first_image_url(F.col("images")).alias("u")).collect()}
     assert [got[i] for i in range(len(cases))] == [w for _, w in cases]
+
+
+def test_normalize_question_edge_cases(spark):
+    from vitrine.functions.text import normalize_question
+
+    cases = [
+        ("  Black  Jacket? ", "black jacket?"),
+        ("\tRED\n\nkurta", "red kurta"),
+        ("Zoë  ÉTÉ", "zoë été"),
+        ("   ", None),
+        ("", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(cases)], "i int, q string")
+    got = {r.i: r.n for r in df.select("i", normalize_question(F.col("q")).alias("n")).collect()}
+    assert [got[i] for i in range(len(cases))] == [w for _, w in cases]
