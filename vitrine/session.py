@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -46,13 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder; only when none is set, make a
-    local one (tests and single-machine runs)."""
+    """Use the session's checkpoint folder, and send the package to the
+    workers. Only a local session may have no such folder; it gets one."""
+    ship_package(spark)
     root = checkpoint_root(spark)
     if root:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
         return root
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("spark.checkpoint.dir is not set; on a cluster it must name a shared folder")
     root = tempfile.mkdtemp(prefix="vitrine-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
     return root
@@ -73,3 +79,18 @@ def work_dir(spark: SparkSession, label: str) -> str:
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
     return f"{root.rstrip('/')}/vitrine/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per application,
+    so that jobs run on a cluster where only the driver has it installed."""
+    context = spark.sparkContext
+    if getattr(context, "_vitrine_shipped", False):
+        return
+    package = Path(__file__).parent
+    path = os.path.join(tempfile.mkdtemp(prefix="vitrine-package-"), "vitrine.zip")
+    with zipfile.ZipFile(path, "w") as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.write(file, file.relative_to(package.parent))
+    context.addPyFile(path)
+    context._vitrine_shipped = True
