@@ -23,7 +23,9 @@ from vitrine.llm.words import flat_bytes, slices
 WINDOW = 256  # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
-SAMPLE_ROWS = 2000  # training texts per language
+# Training texts per language. Spark picks up to 1000 rows of a group before the
+# shuffle, so a language with most of the texts doesn't meet in one task.
+SAMPLE_ROWS = 1000
 SAMPLE_CHARS = 512  # of a training text, from a place that depends on its id
 UNDETERMINED = "und"
 MIN_SCORE = 0.3  # below it, no language stands out
@@ -102,7 +104,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[str], languages: list[str], epochs: int = 5, rate: float = 0.01, seed: int = 7) -> LanguageModel:
+def train(texts: list[str], languages: list[str], epochs: int = 6, rate: float = 0.01, seed: int = 7) -> LanguageModel:
     """Fit filters and softmax with Adam. Only the bytes under each filter's
     highest response get a gradient, as max pooling passes no other."""
     rng = np.random.default_rng(seed)

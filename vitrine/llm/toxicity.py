@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import tables
@@ -154,9 +154,9 @@ def in_training_part(doc_id: str = "doc_id") -> F.Column:
 def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on at most SAMPLE_ROWS texts of each class, those with the lowest
     hashes of their ids, and at most SAMPLE_CHARS of each."""
-    marked = labels.where(F.col("toxic").isin(0, 1) & in_training_part()).select("doc_id", "toxic").distinct()
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = marked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_ROWS).drop("n")
+    marked = labels.where(in_training_part()).select("doc_id", "toxic").distinct()
+    by_class = [marked.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS) for c in (0, 1)]
+    chosen = by_class[0].unionByName(by_class[1])
     room = F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)
     part = F.substring("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(SAMPLE_CHARS))
     rows = docs.where(F.length("text") > 0).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
