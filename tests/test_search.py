@@ -177,3 +177,15 @@ def test_normalize_question_edge_cases(spark):
     df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(cases)], "i int, q string")
     got = {r.i: r.n for r in df.select("i", normalize_question(F.col("q")).alias("n")).collect()}
     assert [got[i] for i in range(len(cases))] == [w for _, w in cases]
+
+
+def test_a_replaced_catalog_file_is_indexed_anew(spark, small_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    from vitrine.plans.search import current_text_index
+
+    table = pq.read_table(f"{small_dir}/catalog_raw.parquet")
+    pq.write_table(table.slice(0, 40), tmp_path / "catalog_raw.parquet")
+    few = current_text_index(spark, str(tmp_path)).count()
+    pq.write_table(table, tmp_path / "catalog_raw.parquet")
+    assert current_text_index(spark, str(tmp_path)).count() > few

@@ -31,24 +31,31 @@ def text_index_rows(spark: SparkSession, tables_dir: str, label: str = "text_ind
     return text_index.build(source, work_dir(spark, label)).rows
 
 
+def source_hash(table: DataFrame) -> str:
+    """One number for the path, size and modification time of a table's files."""
+    parts = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = table.select(*parts).distinct()
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+
+
 def current_text_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored text index for this catalog, built once and reused.
 
     The index lives in a stable shared folder keyed by the catalog location;
-    its manifest records the exact catalog files it was built from, and any
-    change to that file list (a rewrite of the table) triggers a new build."""
+    its manifest records a hash of the catalog files it was built from, and a
+    table that was rewritten, even under the same file names, is indexed anew."""
     raw = raw_catalog(spark, tables_dir)
-    files = sorted(raw.inputFiles())
+    source = source_hash(raw)
     location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
     key = hashlib.sha1(location.encode("utf-8")).hexdigest()[:16]
     table = VersionedTable(spark, shared_dir(spark, f"text_index-{key}"))
     current = table.current()
-    if current is not None and current.meta.get("source_files") == files:
+    if current is not None and current.meta.get("source_hash") == source:
         return table.read(current)
     # A fresh version number per build: two jobs building at once write
     # separate folders instead of overwriting each other's files.
     built = text_index.build(
-        cat.index_source(raw), table.root, extra_meta={"source_files": files}, version=time.time_ns() // 1000
+        cat.index_source(raw), table.root, extra_meta={"source_hash": source}, version=time.time_ns() // 1000
     )
     return built.rows
 
