@@ -29,6 +29,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 FRAGMENT_SHINGLES = 3_000_000  # what one task of a fragment holds
 BATCH_SHINGLES = 2_000_000  # what a task gathers before it deals them to fragments
+BUCKET_TEXTS = 10_000  # texts that are put together again in one task
 OVERLAP_PARTS = 8  # partial overlaps counted per pair
 SIGNATURE_WORDS = 16  # of 64 bits
 
@@ -86,8 +87,8 @@ def fragment_of(hashes: np.ndarray, fragments: int) -> np.ndarray:
 
 def dealt_shingles(docs: DataFrame, fragments: int) -> DataFrame:
     """The shingles of all texts, dealt to fragments: per fragment and batch of
-    texts one row with the texts' keys, their numbers of shingles there, and
-    the shingles. Equal sets of a batch are sent once."""
+    texts one row with the texts' keys and sizes, their numbers of shingles
+    there, and the shingles. Equal sets of a batch are sent once."""
 
     def deal(held: dict[int, np.ndarray]) -> pa.RecordBatch:
         keys, sizes = np.array(list(held), np.int64), np.array([len(s) for s in held.values()])
@@ -99,8 +100,8 @@ def dealt_shingles(docs: DataFrame, fragments: int) -> DataFrame:
         edges = np.searchsorted(own, np.arange(fragments + 1))
         for f in np.flatnonzero(np.diff(edges)).tolist():
             who, counts = np.unique(owner[edges[f] : edges[f + 1]], return_counts=True)
-            rows.append((f, keys[who].tobytes(), counts.astype(np.int32).tobytes(), hashes[edges[f] : edges[f + 1]].tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["fragment", "keys", "counts", "hashes"])
+            rows.append((f, keys[who].tobytes(), sizes[who].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), hashes[edges[f] : edges[f + 1]].tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], names=["fragment", "keys", "sizes", "counts", "hashes"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
@@ -116,17 +117,20 @@ def dealt_shingles(docs: DataFrame, fragments: int) -> DataFrame:
         if held:
             yield deal(held)
 
-    return docs.select("text").mapInArrow(gather, "fragment int, keys binary, counts binary, hashes binary")
+    return docs.select("text").mapInArrow(gather, "fragment int, keys binary, sizes binary, counts binary, hashes binary")
 
 
-def shared_in_fragment(rows: pa.Table) -> pa.Table:
-    """For each text of a fragment the shingles that other texts hold too, and
-    how many texts hold each (255 stands for more)."""
+def packed(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The binary values of a column, joined into one array."""
+    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
 
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
 
-    keys, counts, hashes = joined("keys", np.int64), joined("counts", np.int32), joined("hashes", np.uint64)
+def shared_in_fragment(rows: pa.Table, buckets: int) -> pa.Table:
+    """For each text of a fragment the shingles that other texts hold too, and
+    how many texts hold each (255 stands for more). Texts are dealt to buckets
+    by their keys; each bucket gets one row."""
+    keys, sizes, counts = packed(rows, "keys", np.int64), packed(rows, "sizes", np.int32), packed(rows, "counts", np.int32)
+    hashes = packed(rows, "hashes", np.uint64)
     _, first = np.unique(keys, return_index=True)
     once = np.zeros(len(keys), bool)  # a set that several batches sent counts once
     once[first] = True
@@ -135,32 +139,56 @@ def shared_in_fragment(rows: pa.Table) -> pa.Table:
     order = np.argsort(hashes)
     ranked = hashes[order]
     starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    sizes = np.diff(np.append(starts, len(ranked)))
+    times = np.diff(np.append(starts, len(ranked)))
     holders = np.empty(len(hashes), np.uint8)
-    holders[order] = np.repeat(np.minimum(sizes, 255), sizes)
-    shared = holders > 1
+    holders[order] = np.repeat(np.minimum(times, 255), times)
+    bucket = (keys % buckets).astype(np.int32)
+    shared = np.flatnonzero(holders > 1)
+    shared = shared[np.argsort(bucket[owner[shared]], kind="stable")]
     owner, hashes, holders = owner[shared], hashes[shared], holders[shared]
-    edges = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1], [True]))) if len(owner) else np.zeros(1, np.int64)
-    offsets = pa.array(edges.astype(np.int32))
-    return pa.table(
-        {
-            "set_key": keys[owner[edges[:-1]]],
-            "fragment": np.full(len(edges) - 1, rows["fragment"][0].as_py(), np.int32),
-            "hashes": pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
-            "holders": pa.ListArray.from_arrays(offsets, pa.array(holders.astype(np.int16))),
-        }
-    )
+    out = []
+    edges = np.searchsorted(bucket[owner], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(edges)).tolist():
+        own = slice(edges[b], edges[b + 1])
+        who, n = np.unique(owner[own], return_counts=True)
+        out.append((b, keys[who].tobytes(), sizes[who].tobytes(), n.astype(np.int32).tobytes(), hashes[own].tobytes(), holders[own].tobytes()))
+    columns = list(zip(*out)) or [()] * 6
+    return pa.table({c: pa.array(x, pa.binary() if i else pa.int32()) for i, (c, x) in enumerate(zip(("bucket", "keys", "sizes", "counts", "hashes", "holders"), columns))})
+
+
+def texts_of_bucket(rows: pa.Table) -> pa.Table:
+    """Put the texts of a bucket together again from all fragments, and keep
+    those of whose shingles PERCENT or more stand in other texts."""
+    keys, sizes, counts = packed(rows, "keys", np.int64), packed(rows, "sizes", np.int32), packed(rows, "counts", np.int32)
+    own, first, text = np.unique(keys, return_index=True, return_inverse=True)
+    n, n_shared = sizes[first].astype(np.int64), np.bincount(text, weights=counts, minlength=len(own)).astype(np.int64)
+    fit = n_shared * 100 >= n * PERCENT
+    owner = np.repeat(text, counts)
+    kept = fit[owner]
+    owner, hashes, holders = (np.cumsum(fit) - 1)[owner[kept]], packed(rows, "hashes", np.uint64)[kept], packed(rows, "holders", np.uint8)[kept]
+    order = np.lexsort((hashes, owner))
+    owner, hashes, holders = owner[order], hashes[order], holders[order]
+    texts = int(fit.sum())
+    part = owner * OVERLAP_PARTS + fragment_of(hashes, OVERLAP_PARTS)
+    edges = np.searchsorted(part, np.arange(texts * OVERLAP_PARTS + 1)).astype(np.int32)
+    every = pa.array(np.arange(0, texts * OVERLAP_PARTS + 1, OVERLAP_PARTS, dtype=np.int32))
+    parts = pa.ListArray.from_arrays(every, pa.ListArray.from_arrays(pa.array(edges), pa.array(hashes.view(np.int64))))
+    return pa.table({"set_key": own[fit], "n": n[fit], "n_shared": n_shared[fit], "parts": parts, "holders": pa.ListArray.from_arrays(pa.array(edges[::OVERLAP_PARTS]), pa.array(holders.astype(np.int16)))})
 
 
 def linkable_texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``set_key, n, segments`` of the texts that share enough of their
-    shingles with others to link with any."""
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    dealt = dealt_shingles(docs, -(-total // FRAGMENT_SHINGLES) or 1)
-    shared = dealt.groupBy("fragment").applyInArrow(shared_in_fragment, "set_key long, fragment int, hashes array<long>, holders array<short>")
-    texts = shared.groupBy("set_key").agg(F.sum(F.size("hashes")).alias("n_shared"), F.collect_list(F.struct("fragment", "hashes", "holders")).alias("segments"))
-    sizes = sets.where("set_key is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n"))
-    return texts.join(sizes, "set_key").where(F.col("n_shared") * 100 >= F.col("n") * PERCENT).select("set_key", "n", "n_shared", "segments")
+    """``set_key, n, n_shared, parts, holders`` of the texts that share enough
+    of their shingles with others to link with any. ``parts`` has the shared
+    ones, cut into OVERLAP_PARTS fragments of the global order."""
+    total, rows = sets.agg(F.sum("n_shingles"), F.count("*")).first()
+    buckets = -(-rows // BUCKET_TEXTS) or 1
+    dealt = dealt_shingles(docs, -(-(total or 0) // FRAGMENT_SHINGLES) or 1)
+
+    def share(own: pa.Table) -> pa.Table:
+        return shared_in_fragment(own, buckets)
+
+    shared = dealt.groupBy("fragment").applyInArrow(share, "bucket int, keys binary, sizes binary, counts binary, hashes binary, holders binary")
+    return shared.groupBy("bucket").applyInArrow(texts_of_bucket, "set_key long, n long, n_shared long, parts array<array<long>>, holders array<short>")
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
@@ -168,7 +196,7 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     and how many of the text's shingles come from there on. If a text of n
     shingles links, one of its rarest n - ceil(0.75 n) + 1 is among the
     partner's rarest too; those that no other text holds come first."""
-    ranked = F.array_sort(F.flatten(F.transform("segments", lambda s: F.arrays_zip(s["holders"].alias("holders"), s["hashes"].alias("hashes")))))
+    ranked = F.array_sort(F.arrays_zip(F.col("holders"), F.flatten("parts").alias("hashes")))
     room = F.col("n_shared") - F.ceil(F.col("n") * PERCENT / 100) + 1
     rare = F.slice(ranked, F.lit(1), F.greatest(room, F.lit(0)).cast("int"))
     placed = texts.select("set_key", "n", "n_shared", F.posexplode(rare).alias("at", "r"))
@@ -189,8 +217,7 @@ def signatures(texts: DataFrame) -> DataFrame:
             words = np.packbits(np.array(odd, np.uint8).reshape(len(batch), -1), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("set_key"), batch.column("alone"), *(pa.array(words[:, i]) for i in range(SIGNATURE_WORDS))], names=["set_key", "alone", *names])
 
-    flat = F.flatten(F.transform("segments", lambda s: s["hashes"]))
-    rows = texts.select("set_key", (F.col("n") - F.col("n_shared")).alias("alone"), flat.alias("hashes"))
+    rows = texts.select("set_key", (F.col("n") - F.col("n_shared")).alias("alone"), F.flatten("parts").alias("hashes"))
     return rows.mapInArrow(sign, ", ".join(f"{c} long" for c in ("set_key", "alone", *names)))
 
 
@@ -207,18 +234,11 @@ def may_link() -> Column:
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose Jaccard similarity reaches PERCENT. Overlaps are
-    counted per part of the global order and summed."""
-
-    def hashes_of(part: int) -> Column:
-        own = F.filter("segments", lambda s: s["fragment"] % OVERLAP_PARTS == part)
-        return F.flatten(F.transform(own, lambda s: s["hashes"]))
-
-    parts = texts.select("set_key", "n", F.posexplode(F.array(*map(hashes_of, range(OVERLAP_PARTS)))).alias("part", "hashes"))
-    left = parts.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), "part", F.col("hashes").alias("in_a"))
-    right = parts.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), "part", F.col("hashes").alias("in_b"))
-    counted = pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("in_a", "in_b")).alias("both"))
-    overlap = counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("both").alias("both"))
-    return overlap.where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * PERCENT).select("a", "b")
+    counted for each fragment by itself and summed."""
+    left, right = (texts.select(F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"), F.col("parts").alias(f"in_{x}")) for x in "ab")
+    partial = F.zip_with("in_a", "in_b", lambda a, b: F.size(F.array_intersect(a, b)))
+    counted = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", F.aggregate(partial, F.lit(0), lambda total, n: total + n).alias("both"))
+    return counted.where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * PERCENT).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
