@@ -21,14 +21,24 @@ from pyspark.sql import types as T
 CHANGE_TRACKING = {"vitrine.change_tracking": "true"}
 
 
-def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
-    """Schema of the table stored at ``path``, or None when there is none."""
+def read_if_stored(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The rows stored at ``path``, or None when the path does not exist. Any
+    other failure to read them is raised."""
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
+        return (reader.schema(schema) if schema else reader).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
+    """Schema of the table stored at ``path``, or None when there is none."""
+    stored = read_if_stored(spark, path, fmt)
+    return None if stored is None else stored.schema
+
+
 def _check_types(old: T.StructType, new: T.StructType) -> None:
     old_types = {f.name: f.dataType for f in old.fields}
     for f in new.fields:

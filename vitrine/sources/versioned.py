@@ -17,11 +17,12 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources.sinks import read_if_stored
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), True),
@@ -50,11 +51,8 @@ class VersionedTable:
 
     def current(self) -> Version | None:
         """The highest committed version, or None when nothing is committed."""
-        try:
-            entries = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
-            rows = entries.orderBy(F.desc("version")).limit(1).collect()
-        except AnalysisException:
-            return None
+        entries = read_if_stored(self.spark, self.manifest_path, "json", MANIFEST_SCHEMA)
+        rows = [] if entries is None else entries.orderBy(F.desc("version")).limit(1).collect()
         if not rows:
             return None
         r = rows[0]
