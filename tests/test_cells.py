@@ -49,8 +49,38 @@ def test_approximate_search_meets_recall(spark, mid_dir):
 
 
 def test_approximate_similar_products(spark, mid_dir):
-    out = jobs.similar_products_approximate(spark, mid_dir)
-    n = vector_jobs.build_vector_index(spark, mid_dir).count()
-    assert out.where(F.col("product_id") == F.col("similar_id")).count() == 0
-    per_p = out.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    assert per_p.count() == n and per_p.where(f"n <> {min(5, n - 1)}").count() == 0
+    found = {}
+    for r in jobs.similar_products_approximate(spark, mid_dir).collect():
+        found.setdefault(r.product_id, {})[r.similar_id] = r.score
+    index = {r.product_id: np.array(r.embeddings, dtype=np.float64) for r in vector_jobs.build_vector_index(spark, mid_dir).collect()}
+    assert set(found) == set(index)
+    keys = sorted(index)
+    units = np.array([index[k] / np.linalg.norm(index[k]) for k in keys])
+    hits = 0
+    for row, key in enumerate(keys):
+        exact = dict(zip(keys, units @ units[row]))
+        del exact[key]
+        fifth = sorted(exact.values())[-5]
+        assert len(found[key]) == 5
+        for other, score in found[key].items():
+            assert abs(score - exact[other]) <= 1e-6
+            hits += exact[other] >= fifth - 1e-12
+    assert hits / (5 * len(keys)) >= 0.9
+
+
+def test_searches_reuse_the_cells_and_score_part_of_the_index(spark, mid_dir, monkeypatch):
+    recall = {r.searched_by: r.recall_at_5 for r in jobs.approximate_search_recall(spark, mid_dir).collect()}
+    assert set(recall) == {"question", "product"} and min(recall.values()) >= 0.9
+
+    def rebuilt(*args, **kwargs):
+        raise AssertionError("the stored cells were not used")
+
+    monkeypatch.setattr(jobs.cells, "spherical_kmeans", rebuilt)
+    monkeypatch.setattr(jobs, "nearest", rebuilt)
+    members, centroids, _ = jobs.current_cells(spark, mid_dir)
+    sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+    questions = vector_jobs.normalized_question_vectors(spark, mid_dir)
+    probed = jobs.cells.probe_cells(questions, centroids, sizes, jobs.N_CELLS, jobs.PROBES, 50)
+    scored = probed.join(sizes, "cell").agg(F.sum("size")).first()[0]
+    assert scored < 0.7 * questions.count() * members.count()
+    assert jobs.search_approximate(spark, mid_dir).count() == 5 * questions.count()

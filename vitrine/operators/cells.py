@@ -10,10 +10,8 @@ aggregation (``Summarizer``), so a large cell is summed in partial
 aggregates, never collected into one task; only the k centroids (a bounded
 table) are ever brought together.
 
-A query probes its nearest cells until enough candidates are covered and
-scores those candidates exactly; the recall of the result is measured
-against exact search, and the probe count grows until the stated recall is
-met.
+A query probes its nearest cells, and more only while they hold fewer than ten
+items for each hit wanted, and scores those items exactly.
 """
 
 from __future__ import annotations
@@ -29,12 +27,13 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.search import nearest, nearest_in_groups
 
+CANDIDATES_PER_HIT = 10  # items that the probed cells must hold for each hit wanted
+
 
 @dataclass
 class CellIndex:
     assignments: DataFrame  # key, cell
     centroids: DataFrame  # cell, embeddings (unit length)
-    iterations: int
 
 
 def _normalize(df: DataFrame, vec: str) -> DataFrame:
@@ -70,7 +69,8 @@ def _assign(units: DataFrame, centroids: DataFrame, key: str, vec: str) -> DataF
 def spherical_kmeans(
     vectors: DataFrame, k: int = 64, key: str = "product_id", vec: str = "embeddings", seed: int = 7, max_rounds: int = 100
 ) -> CellIndex:
-    """Cells of a fixed point of spherical k-means over ``vectors``."""
+    """Cells of a fixed point of spherical k-means over ``vectors``. Raises an
+    error if ``max_rounds`` do not reach one."""
     spark = vectors.sparkSession
     units = unit_vectors(vectors, key, vec).checkpoint()
     n = units.count()
@@ -81,8 +81,7 @@ def spherical_kmeans(
     start = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     centroids = spark.createDataFrame(start, f"cell int, {vec} array<double>").checkpoint()
     assigned = _assign(units, centroids, key, vec).checkpoint()
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         members = units.join(assigned.select(key, "cell"), key)
         centroids = _centroids(members, vec)
         present = {r["cell"] for r in centroids.select("cell").collect()}
@@ -104,7 +103,9 @@ def spherical_kmeans(
         assigned = reassigned
         if moved == 0 and not missing:
             break
-    return CellIndex(assigned.select(key, "cell"), centroids, rounds)
+    else:
+        raise RuntimeError(f"k-means reached no fixed point in {max_rounds} rounds")
+    return CellIndex(assigned.select(key, "cell"), centroids)
 
 
 def probe_cells(queries: DataFrame, centroids: DataFrame, cell_sizes: DataFrame, n_cells: int, min_probes: int,
@@ -137,7 +138,7 @@ def approximate_nearest(
     cell); otherwise the assignments are joined on."""
     sizes = index.assignments.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
     n_cells = index.centroids.count()
-    probes = probe_cells(queries, index.centroids, sizes, n_cells, n_probes, k + (1 if exclude_self else 0), query_key, vec)
+    probes = probe_cells(queries, index.centroids, sizes, n_cells, n_probes, CANDIDATES_PER_HIT * k, query_key, vec)
     probing = queries.select(query_key, vec).join(probes, query_key)
     if "cell" in items.columns:
         cells = items.select(item_key, vec, "cell")

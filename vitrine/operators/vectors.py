@@ -56,11 +56,12 @@ def _meta(model: str, dim: int, action: str, **extra) -> dict:
     return {"key": "product_id", "model": model, "dimension": dim, "action": action, **extra}
 
 
-def build(rows: DataFrame, root: str, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIMENSION) -> Version:
+def build(rows: DataFrame, root: str, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIMENSION,
+          extra_meta: dict | None = None, version: int | None = None) -> Version:
     """Index the latest valid vector per product; write the quarantine."""
     table = VersionedTable(rows.sparkSession, root)
     quarantine(rows, model, dim).write.mode("overwrite").parquet(f"{root}/_quarantine/build")
-    return table.commit(latest_valid(rows, model, dim), _meta(model, dim, "build"))
+    return table.commit(latest_valid(rows, model, dim), _meta(model, dim, "build", **(extra_meta or {})), version=version)
 
 
 def sync(new_rows: DataFrame, root: str, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIMENSION) -> tuple[Version, DataFrame]:

@@ -1,89 +1,93 @@
-"""Approximate search jobs over the cell index of the product vectors."""
+"""Approximate search jobs over the cell index of the product vectors.
+
+The cells are made once for each version of the vector index, and their recall
+is measured then. Searches read the stored cells and probe a few of them.
+"""
 
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import cells
 from vitrine.operators.search import nearest
-from vitrine.plans.vectors import SCORE_DECIMALS, TOP_K, normalized_question_vectors, vector_index_rows
-from vitrine.session import work_dir
+from vitrine.plans.vectors import SCORE_DECIMALS, TOP_K, current_vector_index, normalized_question_vectors
+from vitrine.session import shared_dir
+from vitrine.sources.versioned import VersionedTable, location_key
 
 N_CELLS = 64
-TARGET_RECALL = 0.9
-FIRST_PROBES = 4
-# Queries used to estimate recall when there are more than this many.
-RECALL_QUERIES = 2000
+PROBES = 4
+# Queries of each kind that recall is measured on: those with the lowest hashes.
+RECALL_QUERIES = 500
 
 log = logging.getLogger(__name__)
 
 
-def cell_index(spark: SparkSession, index: DataFrame, root: str, k: int = N_CELLS) -> tuple[cells.CellIndex, DataFrame]:
-    """Cluster the index vectors; store the vectors partitioned by cell and
-    the centroids beside them, for later probing. Returns the cell index and
-    the stored ``product_id, embeddings, cell`` rows."""
-    built = cells.spherical_kmeans(index, k)
-    members = index.select("product_id", "embeddings").join(built.assignments, "product_id")
-    members.write.mode("overwrite").partitionBy("cell").parquet(f"{root}/cells")
-    built.centroids.write.mode("overwrite").parquet(f"{root}/centroids")
-    stored = spark.read.parquet(f"{root}/cells")
-    return cells.CellIndex(stored.select("product_id", "cell"), spark.read.parquet(f"{root}/centroids"), built.iterations), stored
+def _probe(queries: DataFrame, members: DataFrame, centroids: DataFrame, key: str) -> DataFrame:
+    index = cells.CellIndex(members.select("product_id", "cell"), centroids)
+    return cells.approximate_nearest(
+        queries, members, index, TOP_K, PROBES, query_key=key, exclude_self=key == "query_id", decimals=SCORE_DECIMALS
+    )
+
+
+def _measured_recall(queries: DataFrame, members: DataFrame, centroids: DataFrame, key: str) -> float:
+    some = queries.select(key, "embeddings").orderBy(F.xxhash64(key), key).limit(RECALL_QUERIES).checkpoint()
+    exact = nearest(some, members, TOP_K, query_key=key, exclude_self=key == "query_id", decimals=SCORE_DECIMALS)
+    return cells.recall_at_k(_probe(some, members, centroids, key), exact, key, TOP_K)
+
+
+def current_cells(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, dict[str, float]]:
+    """The stored cells of the current vector index: ``product_id, embeddings,
+    cell`` rows, the centroids, and the recall at 5 of searches by question and
+    by product. They are made anew when the vector index has a new version or
+    the search settings have changed."""
+    vectors, version = current_vector_index(spark, tables_dir)
+    table = VersionedTable(spark, shared_dir(spark, f"vector_cells-{location_key(tables_dir)}"))
+    current = table.current()
+    made_for = {"vector_version": version.version, "cells": N_CELLS, "probes": PROBES, "candidates_per_hit": cells.CANDIDATES_PER_HIT}
+    if current is None or current.meta.get("made_for") != made_for:
+        index = vectors.read(version)
+        built = cells.spherical_kmeans(index, N_CELLS)
+        number = time.time_ns() // 1000
+        centroid_path = f"{table.root}/_centroids/v={number}"
+        built.centroids.write.parquet(centroid_path)
+        members = index.select("product_id", "embeddings").join(built.assignments, "product_id").checkpoint()
+        centroids = spark.read.parquet(centroid_path)
+        recall = {
+            "question": _measured_recall(normalized_question_vectors(spark, tables_dir), members, centroids, "question"),
+            "product": _measured_recall(members.withColumnRenamed("product_id", "query_id"), members, centroids, "query_id"),
+        }
+        meta = {"made_for": made_for, "centroids": centroid_path, "recall": recall}
+        current = table.commit(members, meta, version=number)
+    log.info("approximate search probes %d of %d cells; recall at %d: %s", PROBES, N_CELLS, TOP_K, current.meta["recall"])
+    return table.read(current), spark.read.parquet(current.meta["centroids"]), current.meta["recall"]
 
 
 def cluster_product_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indexed product's cell of a spherical k-means fixed point."""
-    index = vector_index_rows(spark, tables_dir)
-    built, _ = cell_index(spark, index, work_dir(spark, "vector_cells"))
-    return built.assignments
-
-
-def _search_with_recall(spark: SparkSession, queries: DataFrame, index: DataFrame, built: cells.CellIndex,
-                        members: DataFrame, key: str, exclude_self: bool, root: str) -> DataFrame:
-    """Probe more cells until the measured recall at k meets the target.
-
-    Recall is measured against exact search. With many queries it is
-    estimated on a random sample of about ``RECALL_QUERIES`` of them (the
-    answer still covers every query), so the check does not cost a full
-    exact search at scale."""
-    n_queries = queries.count()
-    measured = queries if n_queries <= RECALL_QUERIES else queries.sample(fraction=RECALL_QUERIES / n_queries, seed=7)
-    measured = measured.checkpoint()
-    exact = nearest(measured, index, TOP_K, query_key=key, exclude_self=exclude_self, decimals=SCORE_DECIMALS).checkpoint()
-    n_cells = built.centroids.count()
-    probes = FIRST_PROBES
-    while True:
-        approx = cells.approximate_nearest(
-            queries, members, built, TOP_K, probes, query_key=key, exclude_self=exclude_self, decimals=SCORE_DECIMALS
-        ).checkpoint()
-        recall = cells.recall_at_k(approx.join(measured.select(key), key, "left_semi"), exact, key, TOP_K)
-        if recall >= TARGET_RECALL or probes >= n_cells:
-            break
-        probes = min(n_cells, probes * 2)
-    report = spark.createDataFrame([(probes, float(recall), TARGET_RECALL)], "probes int, recall_at_5 double, target double")
-    report.write.mode("overwrite").json(f"{root}/recall")
-    log.info("approximate search: %d probes, recall at %d = %.4f", probes, TOP_K, recall)
-    return approx
+    members, _, _ = current_cells(spark, tables_dir)
+    return members.select("product_id", "cell")
+
+
+def approximate_search_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall at 5 of the stored cells, for searches by question and by product."""
+    _, _, recall = current_cells(spark, tables_dir)
+    rows = [(kind, PROBES, N_CELLS, share) for kind, share in recall.items()]
+    return spark.createDataFrame(rows, "searched_by string, probes int, cells int, recall_at_5 double")
 
 
 def search_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate top five for every cached question vector."""
-    root = work_dir(spark, "approximate_search")
-    index = vector_index_rows(spark, tables_dir)
-    built, members = cell_index(spark, index, root)
-    questions = normalized_question_vectors(spark, tables_dir)
-    return _search_with_recall(spark, questions, index, built, members, "question", False, root).select(
-        "question", "rank", "product_id", "score"
-    )
+    members, centroids, _ = current_cells(spark, tables_dir)
+    found = _probe(normalized_question_vectors(spark, tables_dir), members, centroids, "question")
+    return found.select("question", "rank", "product_id", "score")
 
 
 def similar_products_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate five nearest other products for every indexed product."""
-    root = work_dir(spark, "approximate_similar")
-    index = vector_index_rows(spark, tables_dir)
-    built, members = cell_index(spark, index, root)
-    queries = index.withColumnRenamed("product_id", "query_id")
-    out = _search_with_recall(spark, queries, index, built, members, "query_id", True, root)
-    return out.select(F.col("query_id").alias("product_id"), "rank", F.col("product_id").alias("similar_id"), "score")
+    members, centroids, _ = current_cells(spark, tables_dir)
+    found = _probe(members.select(F.col("product_id").alias("query_id"), "embeddings"), members, centroids, "query_id")
+    return found.select(F.col("query_id").alias("product_id"), "rank", F.col("product_id").alias("similar_id"), "score")

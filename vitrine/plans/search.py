@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +14,7 @@ from vitrine.plans.catalog import COMPLETE_PREDICATE_SQL, LATEST_CATALOG_SQL, SE
 from vitrine.session import shared_dir, work_dir
 from vitrine.sources.sinks import CHANGE_TRACKING, create_table_as
 from vitrine.sources.tables import IMAGES_TYPE, PRODUCT_COLUMNS, read_table
-from vitrine.sources.versioned import VersionedTable
+from vitrine.sources.versioned import VersionedTable, location_key, source_hash
 
 SAMPLE_QUESTION = "business dress"
 FORM_CUSTOMER = "1"
@@ -31,13 +29,6 @@ def text_index_rows(spark: SparkSession, tables_dir: str, label: str = "text_ind
     return text_index.build(source, work_dir(spark, label)).rows
 
 
-def source_hash(table: DataFrame) -> str:
-    """One number for the path, size and modification time of a table's files."""
-    parts = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
-    files = table.select(*parts).distinct()
-    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
-
-
 def current_text_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored text index for this catalog, built once and reused.
 
@@ -46,9 +37,7 @@ def current_text_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     table that was rewritten, even under the same file names, is indexed anew."""
     raw = raw_catalog(spark, tables_dir)
     source = source_hash(raw)
-    location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
-    key = hashlib.sha1(location.encode("utf-8")).hexdigest()[:16]
-    table = VersionedTable(spark, shared_dir(spark, f"text_index-{key}"))
+    table = VersionedTable(spark, shared_dir(spark, f"text_index-{location_key(tables_dir)}"))
     current = table.current()
     if current is not None and current.meta.get("source_hash") == source:
         return table.read(current)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from vitrine.operators import vectors as vec
 from vitrine.operators.search import nearest
 from vitrine.operators.text_search import distinct_requests
 from vitrine.plans.catalog import COMPLETE_PREDICATE_SQL, LATEST_CATALOG_SQL, raw_catalog
-from vitrine.session import work_dir
+from vitrine.session import shared_dir, work_dir
 from vitrine.sources.tables import read_table
-from vitrine.sources.versioned import VersionedTable
+from vitrine.sources.versioned import Version, VersionedTable, location_key, source_hash
 
 TOP_K = 5
 # Model vectors are floats: scores are rounded to 12 decimals before ordering
@@ -29,15 +30,28 @@ def vector_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "product_vectors")
 
 
-def vector_index_rows(spark: SparkSession, tables_dir: str, label: str = "vector_index") -> DataFrame:
-    root = work_dir(spark, label)
-    version = vec.build(vector_rows(spark, tables_dir), root)
-    return VersionedTable(spark, root).read(version)
+def current_vector_index(spark: SparkSession, tables_dir: str) -> tuple[VersionedTable, Version]:
+    """The stored vector index of these tables, built anew only when the files
+    of the vector table have changed."""
+    rows = vector_rows(spark, tables_dir)
+    source = source_hash(rows)
+    table = VersionedTable(spark, shared_dir(spark, f"vector_index-{location_key(tables_dir)}"))
+    version = table.current()
+    if version is None or version.meta.get("source_hash") != source:
+        version = vec.build(rows, table.root, extra_meta={"source_hash": source}, version=time.time_ns() // 1000)
+    return table, version
+
+
+def vector_index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, version = current_vector_index(spark, tables_dir)
+    return table.read(version)
 
 
 def build_vector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest valid vector of the declared model per product."""
-    return vector_index_rows(spark, tables_dir)
+    root = work_dir(spark, "vector_index")
+    version = vec.build(vector_rows(spark, tables_dir), root)
+    return VersionedTable(spark, root).read(version)
 
 
 def invalid_product_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

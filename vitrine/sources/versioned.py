@@ -13,7 +13,9 @@ deletes what it did not create in the same call.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,6 +34,19 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def source_hash(table: DataFrame) -> str:
+    """One number for the path, size and modification time of a table's files."""
+    parts = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = table.select(*parts).distinct()
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+
+
+def location_key(tables_dir: str) -> str:
+    """A short name for a folder of tables, for what is kept about them."""
+    location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(location.encode("utf-8")).hexdigest()[:16]
+
+
 @dataclass
 class Version:
     version: int
