@@ -19,6 +19,7 @@ TABLES = [
     "shoppers",
     "shopper_records",
     "search_requests",
+    "search_feedback",
     "product_vectors",
     "question_vectors",
 ]

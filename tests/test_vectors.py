@@ -88,3 +88,8 @@ def test_syncing_the_vector_index_twice_changes_nothing(spark, mid_dir):
     table = VersionedTable(spark, root)
     as_rows = lambda v: sorted((r.product_id, r.embedded_at) for r in table.read(v).collect())
     assert as_rows(first) == as_rows(second)
+
+
+def test_question_backlog_matches_sql(spark, small_dir, odd_dir):
+    for tables in (small_dir, odd_dir):
+        assert_same_rows(jobs.question_vector_backlog(spark, tables), duck_for(tables), jobs.QUESTION_VECTOR_BACKLOG_SQL)

@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from vitrine.plans import catalog, cells, changes, personalize, reports, search, shoppers, vectors
+from vitrine.plans import catalog, cells, changes, feedback, personalize, reports, search, shoppers, vectors
 from vitrine.session import RECOMMENDED_CONF, ensure_checkpoint_dir
 
 JOBS = {
@@ -59,6 +59,10 @@ JOBS = {
     "personalize_one_request": personalize.personalize_one_request,
     "seller_index_coverage": reports.seller_index_coverage,
     "price_history": reports.price_history,
+    "catalog_change_feed": changes.catalog_change_feed,
+    "question_vector_backlog": vectors.question_vector_backlog,
+    "search_relevance": feedback.search_relevance,
+    "compare_index_versions": feedback.compare_index_versions,
 }
 
 

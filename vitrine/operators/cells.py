@@ -25,7 +25,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.search import nearest, nearest_in_groups
+from vitrine.operators.search import nearest, nearest_in_groups, nearest_of_few
 
 CANDIDATES_PER_HIT = 10  # items that the probed cells must hold for each hit wanted
 
@@ -62,7 +62,7 @@ def _centroids(assigned: DataFrame, vec: str = "embeddings") -> DataFrame:
 
 
 def _assign(units: DataFrame, centroids: DataFrame, key: str, vec: str) -> DataFrame:
-    hits = nearest(units, centroids, 1, query_key=key, item_key="cell", query_vector=vec, item_vector=vec)
+    hits = nearest_of_few(units, centroids, key, "cell", vec)
     return hits.select(key, F.col("cell").cast("int").alias("cell"), "score")
 
 

@@ -17,6 +17,7 @@ work per task is bounded by the block sizes, whatever the table sizes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -178,8 +179,12 @@ def nearest(
             .cogroup(ib.groupBy("qb", "ib"))
             .applyInArrow(_cell_scorer(k, exclude_self, decimals, _arrow_type(key_type)), out_schema)
         )
+    return _best(cells, k, query_key, item_key, rank_col)
+
+
+def _best(scored: DataFrame, k: int, query_key: str, item_key: str, rank_col: str = "rank") -> DataFrame:
     w = Window.partitionBy("qk").orderBy(F.desc("score"), F.asc("ik"))
-    ranked = cells.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    ranked = scored.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
     return ranked.select(
         F.col("qk").alias(query_key),
         F.col(rank_col).cast("int").alias(rank_col),
@@ -188,6 +193,46 @@ def nearest(
     )
 
 
+def nearest_to_few(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int = 5,
+    query_key: str = "question",
+    item_key: str = "product_id",
+    vec: str = "embeddings",
+    decimals: int | None = None,
+) -> DataFrame:
+    """:func:`nearest` for queries that are few by the caller's purpose, such as
+    one typed question. They are sent to the items, which stay where they are;
+    only each batch's own top ``k`` is shuffled."""
+    few = queries.select(F.col(query_key).alias("qk"), F.col(vec).alias("qv")).where(F.col("qv").isNotNull()).toArrow()
+    score = _cell_scorer(k, False, decimals, few.schema.field("qk").type)
+
+    def batch_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from score(few, pa.Table.from_batches([batch])).to_batches()
+
+    candidates = items.select(F.col(item_key).cast("bigint").alias("ik"), F.col(vec).alias("iv")).where(F.col("iv").isNotNull())
+    key_type = queries.schema[query_key].dataType.simpleString()
+    return _best(candidates.mapInArrow(batch_hits, f"qk {key_type}, ik bigint, score double"), k, query_key, item_key)
+
+
+def nearest_of_few(queries: DataFrame, items: DataFrame, query_key: str, item_key: str, vec: str = "embeddings") -> DataFrame:
+    """The nearest item of each query, from items that are few by the caller's
+    purpose, such as centroids: ``query_key, item_key, score``. The items are sent
+    to the queries and nothing is shuffled."""
+    few = items.select(F.col(item_key).cast("bigint").alias("ik"), F.col(vec).alias("iv")).toArrow()
+    score = _cell_scorer(1, False, None, pa.int64())
+
+    def nearest_item(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from score(pa.Table.from_batches([batch]), few).to_batches()
+
+    asked = queries.select(F.col(query_key).cast("bigint").alias("qk"), F.col(vec).alias("qv")).where(F.col("qv").isNotNull())
+    found = asked.mapInArrow(nearest_item, "qk bigint, ik bigint, score double")
+    return found.select(F.col("qk").alias(query_key), F.col("ik").alias(item_key), "score")
+
+
 def nearest_in_groups(
     queries: DataFrame,
     items: DataFrame,
@@ -247,11 +292,4 @@ def nearest_in_groups(
             .cogroup(ib.groupBy("g", "qb", "ib"))
             .applyInArrow(_cell_scorer(k, exclude_self, decimals, _arrow_type(key_type)), out_schema)
         )
-    w = Window.partitionBy("qk").orderBy(F.desc("score"), F.asc("ik"))
-    ranked = cells.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-    return ranked.select(
-        F.col("qk").alias(query_key),
-        F.col(rank_col).cast("int").alias(rank_col),
-        F.col("ik").alias(item_key),
-        "score",
-    )
+    return _best(cells, k, query_key, item_key, rank_col)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.embedding import HashingEmbedder
 from vitrine.functions.text import first_image_url, normalize_question, token_key
-from vitrine.operators.search import nearest
+from vitrine.operators.search import nearest, nearest_to_few
 from vitrine.sources.tables import IMAGES_TYPE
 
 QUERY_KEY = "_qkey"
@@ -40,7 +40,7 @@ def search_texts(spark: SparkSession, index: DataFrame, texts: list[str], k: int
     embedder = embedder or HashingEmbedder()
     lit = spark.createDataFrame([(t,) for t in texts], "text string").withColumn(QUERY_KEY, token_key(F.col("text")))
     vectors = _token_vectors(lit.select(QUERY_KEY).where(F.col(QUERY_KEY).isNotNull()), embedder)
-    hits = nearest(vectors, index, k, query_key=QUERY_KEY)
+    hits = nearest_to_few(vectors, index, k, query_key=QUERY_KEY)
     return lit.join(hits, QUERY_KEY).select("text", "rank", "product_id", "score")
 
 

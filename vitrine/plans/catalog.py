@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import catalog as cat
-from vitrine.session import work_dir
-from vitrine.sources.sinks import CHANGE_TRACKING, write_table
+from vitrine.session import shared_dir, work_dir
+from vitrine.sources.sinks import write_table
 from vitrine.sources.tables import CATALOG_COLUMNS, PRODUCT_COLUMNS, read_table
+from vitrine.sources.versioned import VersionedTable, location_key
 
 # DuckDB statements stating each job's result over the raw tables.
 _PRODUCT_LIST = ", ".join(PRODUCT_COLUMNS)
@@ -56,7 +59,9 @@ def prepare_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Writes the three catalog tables in turn: raw rows plus search text
     (overwrite), the 15 product columns (rows and schema replaced) and the
-    complete rows that feed the index (schema merged, change tracking on)."""
+    complete rows that feed the index. The last is a kept table: each run adds a
+    version under the merged schema, and earlier versions stay readable, so that
+    changes between any two can be listed."""
     root = work_dir(spark, "prepare_catalog")
     with_text = write_table(
         cat.with_search_text(raw_catalog(spark, tables_dir)), f"{root}/with_search_text", name="catalog_with_search_text"
@@ -65,13 +70,9 @@ def prepare_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         with_text.select(*PRODUCT_COLUMNS, cat.SEARCH_TEXT_COLUMN), f"{root}/products", mode="replace_schema",
         name="catalog_products",
     )
-    return write_table(
-        cat.drop_incomplete(products),
-        f"{root}/index_source",
-        mode="merge_schema",
-        name="catalog_index_source",
-        properties=CHANGE_TRACKING,
-    )
+    source = VersionedTable(spark, shared_dir(spark, f"index_source-{location_key(tables_dir)}"))
+    version = source.commit(cat.drop_incomplete(products), {}, version=time.time_ns() // 1000, merge_schema=True)
+    return source.read(version).select(*PRODUCT_COLUMNS, cat.SEARCH_TEXT_COLUMN)
 
 
 def latest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import normalize_question
 from vitrine.operators import vectors as vec
-from vitrine.operators.search import nearest
+from vitrine.operators.numbering import number_rows
+from vitrine.operators.search import nearest, nearest_to_few
 from vitrine.operators.text_search import distinct_requests
 from vitrine.plans.catalog import COMPLETE_PREDICATE_SQL, LATEST_CATALOG_SQL, raw_catalog
 from vitrine.session import shared_dir, work_dir
@@ -69,7 +70,7 @@ def search_by_vector(spark: SparkSession, tables_dir: str, question: str | None
     qv = normalized_question_vectors(spark, tables_dir)
     query = qv.where(F.col("question") == question) if question is not None else qv.orderBy("question").limit(1)
     index = vector_index_rows(spark, tables_dir)
-    hits = nearest(query.checkpoint(), index, TOP_K, query_key="question", decimals=SCORE_DECIMALS)
+    hits = nearest_to_few(query, index, TOP_K, decimals=SCORE_DECIMALS)
     return hits.select("rank", "product_id", "score")
 
 
@@ -106,6 +107,17 @@ def missing_question_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing.groupBy("question").agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
 
 
+def question_vector_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searched questions with no cached vector as a work list for the embedding
+    model: most requests first, then the longest waiting."""
+    requests = distinct_requests(read_table(spark, tables_dir, "search_requests").select("request_id", "question", "requested_at"))
+    asked = requests.select(normalize_question(F.col("question")).alias("question"), "requested_at").where(F.col("question").isNotNull())
+    waiting = asked.groupBy("question").agg(F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("oldest_requested_at"))
+    missing = waiting.join(read_table(spark, tables_dir, "question_vectors").select("question"), "question", "left_anti")
+    ranked = number_rows(missing, F.desc("requests"), F.asc("oldest_requested_at"), F.asc("question"))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "question", "requests", "oldest_requested_at")
+
+
 def _freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = vec.current_products(raw_catalog(spark, tables_dir))
     index = vec.latest_valid(vector_rows(spark, tables_dir))
@@ -187,3 +199,10 @@ SELECT question, count(*) AS requests FROM (
   SELECT DISTINCT request_id, {_NORMALIZED_QUESTION_SQL} AS question FROM search_requests)
 WHERE question IS NOT NULL AND question NOT IN (SELECT question FROM question_vectors)
 GROUP BY question"""
+
+QUESTION_VECTOR_BACKLOG_SQL = f"""
+SELECT (row_number() OVER (ORDER BY requests DESC, oldest_requested_at, question))::INT AS rank, * FROM (
+  SELECT question, count(*) AS requests, min(requested_at) AS oldest_requested_at FROM (
+    SELECT DISTINCT request_id, requested_at, {_NORMALIZED_QUESTION_SQL} AS question FROM search_requests)
+  WHERE question IS NOT NULL AND question NOT IN (SELECT question FROM question_vectors)
+  GROUP BY question)"""

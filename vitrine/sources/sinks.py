@@ -46,6 +46,14 @@ def _check_types(old: T.StructType, new: T.StructType) -> None:
             raise ValueError(f"column {f.name}: type {f.dataType.simpleString()} conflicts with {old_types[f.name].simpleString()}")
 
 
+def with_earlier_columns(df: DataFrame, old: T.StructType) -> DataFrame:
+    """``df`` under the merged schema: the columns of ``old`` first, NULL where
+    ``df`` lacks them, then new ones. Type conflicts are rejected."""
+    _check_types(old, df.schema)
+    kept = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in old.fields]
+    return df.select(*kept, *[c for c in df.columns if c not in old.fieldNames()])
+
+
 def _register(spark: SparkSession, name: str | None, path: str, fmt: str, properties: dict | None) -> None:
     if not name:
         return
@@ -75,9 +83,7 @@ def write_table(
         if mode == "overwrite" and new_cols:
             raise ValueError(f"new columns {new_cols} need replace_schema or merge_schema")
         if mode == "merge_schema":
-            kept = [f for f in old.fields if f.name not in df.columns]
-            out = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in kept])
-            out = out.select(*old.fieldNames(), *new_cols)
+            out = with_earlier_columns(df, old)
     elif mode not in ("overwrite", "replace_schema", "merge_schema"):
         raise ValueError(f"unknown mode {mode}")
     out.write.format(fmt).mode("overwrite").save(path)

@@ -80,6 +80,15 @@ SEARCH_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+SEARCH_FEEDBACK_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), True),
+        T.StructField("product_id", T.LongType(), True),
+        T.StructField("event", T.StringType(), True),
+        T.StructField("event_at", T.TimestampType(), True),
+    ]
+)
+
 VECTOR_TYPE = T.ArrayType(T.FloatType(), True)
 
 PRODUCT_VECTORS_SCHEMA = T.StructType(
@@ -112,6 +121,7 @@ SCHEMAS = {
     "shoppers": SHOPPERS_SCHEMA,
     "shopper_records": SHOPPER_RECORDS_SCHEMA,
     "search_requests": SEARCH_REQUESTS_SCHEMA,
+    "search_feedback": SEARCH_FEEDBACK_SCHEMA,
     "product_vectors": PRODUCT_VECTORS_SCHEMA,
     "question_vectors": QUESTION_VECTORS_SCHEMA,
 }

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.sources.sinks import read_if_stored
+from vitrine.sources.sinks import read_if_stored, with_earlier_columns
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -88,10 +88,14 @@ class VersionedTable:
         meta: dict,
         version: int | None = None,
         validate: Callable[[DataFrame], None] | None = None,
+        merge_schema: bool = False,
     ) -> Version:
         """Write ``df`` as a new version (or replace ``version``), then switch
         the manifest to it. ``validate`` runs on the written data before the
-        switch; if it raises, the version stays invisible."""
+        switch; if it raises, the version stays invisible. ``merge_schema``
+        keeps the columns of the current version."""
+        if merge_schema and (earlier := self.current()) is not None:
+            df = with_earlier_columns(df, self.read(earlier).schema)
         if version is None:
             cur = self.current()
             version = 0 if cur is None else cur.version + 1
