@@ -50,6 +50,17 @@ def test_vector_searches_match_brute_force(spark, mid_dir):
     assert got == {p: [w[0] for w in ws] for p, ws in want.items()}
 
 
+def test_batch_vector_search_matches_brute_force(spark, small_dir, odd_dir):
+    for tables in (small_dir, odd_dir):
+        index = {r.product_id: r.embeddings for r in jobs.build_vector_index(spark, tables).collect()}
+        vectors = {r.question: r.embeddings for r in jobs.normalized_question_vectors(spark, tables).collect()}
+        con = duck_for(tables)
+        asked = dict(con.execute(f"SELECT DISTINCT request_id, {jobs._NORMALIZED_QUESTION_SQL} FROM search_requests").fetchall())
+        best = brute_force({q: v for q, v in vectors.items() if q in set(asked.values())}, index, 5)
+        want = sorted((i, rank, p) for i, q in asked.items() if q in best for rank, (p, _) in enumerate(best[q], 1))
+        assert want and sorted((r.request_id, r.rank, r.product_id) for r in jobs.search_batch_vectors(spark, tables).collect()) == want
+
+
 def test_invalid_reasons_follow_their_order(spark):
     import datetime as dt
 

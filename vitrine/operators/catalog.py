@@ -1,8 +1,8 @@
 """Catalog preparation: search text, current rows and completeness.
 
 All steps are narrow (no shuffle) except :func:`latest_rows`, which is one
-hash aggregation on the key with map-side partial aggregation, so repeated
-deliveries collapse before they cross the network.
+aggregation on the key. Repeated deliveries collapse before they cross the
+network. Whole rows are sorted for it, so callers drop columns first.
 """
 
 from __future__ import annotations

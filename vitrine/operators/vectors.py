@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.catalog import drop_incomplete, latest_rows
+from vitrine.functions.text import any_missing
+from vitrine.operators.catalog import latest_rows
+from vitrine.sources.tables import CATALOG_SCHEMA, PRODUCT_COLUMNS
 from vitrine.sources.versioned import Version, VersionedTable
 
 DEFAULT_MODEL = "fashion-embed-v2"
@@ -52,6 +54,13 @@ def latest_valid(rows: DataFrame, model: str = DEFAULT_MODEL, dim: int = DEFAULT
     return latest_rows(good.select(*VECTOR_COLUMNS), key="product_id", order="embedded_at")
 
 
+def latest_valid_times(rows: DataFrame, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIMENSION) -> DataFrame:
+    """``product_id, embedded_at`` of :func:`latest_valid`. The vectors are checked
+    where they are read and never shuffled."""
+    good, _ = split_valid(rows, model, dim)
+    return good.groupBy("product_id").agg(F.max("embedded_at").alias("embedded_at"))
+
+
 def _meta(model: str, dim: int, action: str, **extra) -> dict:
     return {"key": "product_id", "model": model, "dimension": dim, "action": action, **extra}
 
@@ -91,7 +100,9 @@ def sync(new_rows: DataFrame, root: str, model: str = DEFAULT_MODEL, dim: int =
 def current_products(raw_catalog: DataFrame) -> DataFrame:
     """``product_id, last_updated_dt_utc`` of each product's current row,
     kept when complete."""
-    return drop_incomplete(latest_rows(raw_catalog)).select("product_id", "last_updated_dt_utc")
+    complete = (~any_missing(CATALOG_SCHEMA, PRODUCT_COLUMNS)).alias("_complete")
+    # Only the flag is shuffled, not the texts it is about.
+    return latest_rows(raw_catalog.select("product_id", "last_updated_dt_utc", complete)).where("_complete").drop("_complete")
 
 
 def freshness(source: DataFrame, index: DataFrame) -> DataFrame:

@@ -19,10 +19,9 @@ def seller_index_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     the product row. Sellers whose listings never become searchable stand
     out. Counting aggregates combine map-side, so a seller holding a large
     share of the catalog costs no more than others."""
-    current = latest_rows(raw_catalog(spark, tables_dir)).select(
-        "product_id", "seller_name", "last_updated_dt_utc", (~any_missing(CATALOG_SCHEMA, PRODUCT_COLUMNS)).alias("_complete")
-    )
-    vectors = vec.latest_valid(vector_rows(spark, tables_dir)).select("product_id", "embedded_at")
+    complete = (~any_missing(CATALOG_SCHEMA, PRODUCT_COLUMNS)).alias("_complete")
+    current = latest_rows(raw_catalog(spark, tables_dir).select("product_id", "seller_name", "last_updated_dt_utc", complete))
+    vectors = vec.latest_valid_times(vector_rows(spark, tables_dir))
     joined = current.join(vectors, "product_id", "left")
     has_vector = F.col("embedded_at").isNotNull()
     return joined.groupBy("seller_name").agg(

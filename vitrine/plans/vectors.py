@@ -120,7 +120,7 @@ def question_vector_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = vec.current_products(raw_catalog(spark, tables_dir))
-    index = vec.latest_valid(vector_rows(spark, tables_dir))
+    index = vec.latest_valid_times(vector_rows(spark, tables_dir))
     return vec.freshness(source, index)
 
 
