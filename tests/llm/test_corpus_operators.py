@@ -86,6 +86,25 @@ def test_personal_data_equals_plain_patterns():
         assert [s for s in personal_data.find_spans(text) if s[1] < 2] == sorted(want)
 
 
+def test_cues_announce_accounts_and_passwords():
+    # All numbers and passwords are made up for this test.
+    cases = {
+        "account: 1234567890": ["1234567890"],
+        "my account no. 1234 5678 90 at the bank": ["1234 5678 90"],
+        "IBAN: DE89 3704 0044 0532 0130 00 BIC COBADEFF": ["DE89 3704 0044 0532 0130 00"],
+        "IBAN DE89370400440532013000, thanks": ["DE89370400440532013000"],
+        "IBAN: DE88 3704 0044 0532 0130 00": [],
+        "password: Tr0ub4dor&3 works": ["Tr0ub4dor&3"],
+        "password Tr0ub4dor&3": ["Tr0ub4dor&3"],
+        '{"password": "open sesame", "n": 1}': ["open sesame"],
+        'token = "1beb58b8af68854f0e01b4ad"': ["1beb58b8af68854f0e01b4ad"],
+        "api_key=a1b2c3d4": ["a1b2c3d4"],
+        "The password reset and the account of 2024; a token gesture, no secret: it is short.": [],
+    }
+    for text, want in cases.items():
+        assert [text[a:b] for a, kind, b in personal_data.find_spans(text) if kind == 5] == want, text
+
+
 def test_fingerprints_follow_the_next_document(docs, texts):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     assert len(rows) == len(texts) and all(rows[i]["n_chars"] == len(t) for i, t in texts.items())

@@ -23,7 +23,10 @@ from vitrine.llm import tables
 # In the order in which spans of equal start are listed.
 KINDS = ("email", "ip", "card", "phone", "url", "account")
 BASE_KINDS = KINDS[:4]
-CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "account", "iban")
+CUES = {
+    "token": "secret", "secret": "secret", "api_key": "secret", "apikey": "secret", "access_key": "secret",
+    "password": "password", "passwd": "password", "account": "account", "iban": "iban",
+}
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
@@ -32,7 +35,27 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _SPACED = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?(?:[/?#][^\s\"'<>]*)?")
-_VALUE = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_+/-]{16,})")
+# What may stand between a cue and its value: "account no. 123", "IBAN is DE...".
+_LINK = r"(?:[ _-]?(?:number|no|nr|id)\b\.?)?[\"']?(?:\s{0,3}[:=]\s{0,3}|\s{1,3}(?:is\s{1,3})?)[\"']?"
+_ACCOUNT = re.compile(_LINK + r"([0-9](?:[ -]?[0-9]){5,17})(?!-?\w)", re.IGNORECASE)
+_IBAN = re.compile(_LINK + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30})", re.IGNORECASE | re.ASCII)
+_PASSWORD = re.compile(r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}(?:\"([^\"\n]{1,128})\"|'([^'\n]{1,128})'|[\"']?([^\s\"']+))")
+# Without a colon the next word is mostly prose, so it must hold a digit.
+_NEXT_PASSWORD = re.compile(r"[ \t]{1,3}(?:is[ \t]{1,3})?[\"']?(?=[^\s\"'0-9]*[0-9])([^\s\"']{6,})")
+_SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?((?=[_+/-]*[A-Za-z0-9])[A-Za-z0-9_+/-]{16,}|(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{6,})")
+_NEXT_SECRET = re.compile(r"\s{1,3}(?:is\s{1,3})?[\"']?(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])([A-Za-z0-9_+/-]{16,})")
+_OWN_FORMS = {"account": (_ACCOUNT,), "password": (_PASSWORD, _NEXT_PASSWORD)}
+
+# Characters of an IBAN by country.
+IBAN_SIZES = {
+    entry[:2]: int(entry[2:])
+    for entry in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+        "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+        "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+        "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -44,7 +67,7 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(word, (kind, len(word)))
     for cue in CUES:
         for form in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(form, ("cue", len(form)))
+            found.add_word(form, (CUES[cue], len(form)))
     found.make_automaton()
     return found
 
@@ -54,6 +77,28 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def iban_end(text: str, start: int, limit: int) -> int:
+    """Where the IBAN that starts at ``start`` ends, or 0 if there is no valid
+    one before ``limit``. Its length follows from the country, so words after
+    a spaced IBAN are not taken for its groups."""
+    places = [i for i in range(start, limit) if text[i].isalnum()][: IBAN_SIZES.get(text[start : start + 2].upper(), 99)]
+    code = "".join(text[i] for i in places)
+    if len(code) != IBAN_SIZES.get(code[:2].upper()):
+        return 0
+    return places[-1] + 1 if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1 else 0
+
+
+def announced(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the value that a cue ending at ``at`` announces: in the
+    form proper to the cue, or else any token that looks like a key."""
+    if cue == "iban" and (value := _IBAN.match(text, at)) and (end := iban_end(text, value.start(1), value.end(1))):
+        return value.start(1), end
+    for form in (*_OWN_FORMS.get(cue, ()), _SECRET, _NEXT_SECRET):
+        if value := form.match(text, at):
+            return value.span(value.lastindex)
+    return None
+
+
 def find_spans(text: str) -> list[Span]:
     """All spans, by start and then kind. Within a kind they never overlap, and
     the leftmost match comes first; across kinds they may overlap."""
@@ -98,11 +143,9 @@ def find_spans(text: str) -> list[Span]:
             if start < at and (address := _ADDRESS.match(text, at + 3)):
                 url_end = at + 3 + len(address.group().rstrip(".,;:!?)"))
                 spans.append((start, 4, url_end))
-        elif last + 1 > account_end and (value := _VALUE.match(text, last + 1)):
-            account = value.group(1)
-            if any(map(str.isdigit, account)) and any(map(str.isalpha, account)):
-                account_end = value.end(1)
-                spans.append((value.start(1), 5, account_end))
+        elif last + 1 > account_end and (value := announced(text, kind, last + 1)):
+            account_end = value[1]
+            spans.append((value[0], 5, account_end))
     return sorted(spans)
 
 
