@@ -146,3 +146,14 @@ def test_quotes_link_to_their_first_message(spark):
     mail = spark.createDataFrame([(c, t, "user", x) for c, t, x in rows], "conv_id long, turn long, role string, text string")
     found = {(r["conv_id"], r["turn"]): (r["body"], r["reply_to"], r["n_linked"], r["quote_levels"]) for r in quotations.link_quotations(mail).collect()}
     assert found == {(None, 0): ("", None, 0, 0), (1, 0): ("Shall we meet?", None, 0, 0), (1, 1): ("Yes.", 0, 1, 1), (1, 2): ("When?", 1, 2, 2)}
+
+
+def linked_mail(spark, texts):
+    mail = spark.createDataFrame([(1, t, "user", x) for t, x in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    return quotations.link_quotations(mail).collect()
+
+
+def test_wrapped_quotes_link(spark):
+    # Made-up mail: a paragraph on one line, quoted over several.
+    rows = linked_mail(spark, ["Hello\nWe could meet on Monday at the station and walk. Is that fine with all of you", "Yes.\n> Hello\n> We could meet on Monday at\n> the station and walk. Is that fine\n> with all of you"])
+    assert [(r["reply_to"], r["n_quoted"], r["n_linked"]) for r in rows] == [(None, 0, 0), (0, 1, 1)]

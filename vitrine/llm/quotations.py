@@ -1,9 +1,10 @@
 """Linking quoted passages in messages to the messages they come from.
 
-Replies quote earlier messages with ">" before each line, once per level. The
-quoted lines are normalised, hashed and looked up among the lines that other
-messages of the conversation wrote themselves. That tells which message each
-one answers, and lets the conversation be read without its quotes.
+Replies quote earlier messages with ">" before each line, once per level, and
+mail programs wrap the lines anew. So quoted lines are joined to passages, cut
+into sentences, normalised, hashed and looked up among the sentences and lines
+that other messages of the conversation wrote themselves. That tells which
+message each one answers, and lets the conversation be read without its quotes.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUOTE_MARKS = r"^[> \t]*>"
-ATTRIBUTION = r"(?i)\bwrote:\s*$"
+ATTRIBUTION = r"(?im)^[^\n]*\bwrote:[ \t]*(?:\r?\n|$)"
+# Ends of sentences, and empty lines between paragraphs.
+BREAKS = r"(?<=[.!?:;。！？])\s+|(?<=[。！？])|\n\s*\n"
 
 
 def parsed_lines(text: Column) -> Column:
-    """Every line with its quote level and its wording without marks."""
-    lines = F.split(F.coalesce(text, F.lit("")), r"\r?\n")
+    """Every line with its quote level and its wording without marks; lines
+    that name the writer of a quote are left out."""
+    lines = F.split(F.regexp_replace(F.coalesce(text, F.lit("")), ATTRIBUTION, ""), r"\r?\n")
 
     def level(line: Column) -> Column:
         return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 0), r"[ \t]", ""))
@@ -30,33 +34,58 @@ def passage_hash(wording: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(wording), r"[^\p{L}\p{N}]+", ""))
 
 
+def has_words(wording: Column) -> Column:
+    return wording.rlike(r"[\p{L}\p{N}]")
+
+
+def joined_passages(lines: Column) -> Column:
+    """The consecutive lines of one level as one passage each, with its level.
+    Each line is marked with its level, so that a single search finds the runs."""
+    marked = F.array_join(F.transform(lines, lambda x: F.concat(F.repeat(F.lit("\x02"), x["level"]), F.lit("\x03"), x["wording"])), "\n")
+    runs = F.regexp_extract_all(marked, F.lit(r"(?md)^(\x02*+)\x03[^\n]*+(?:\n\1\x03[^\n]*+)*+"), F.lit(0))
+    passages = F.transform(runs, lambda run: F.struct(F.length(F.regexp_extract(run, r"^\x02*", 0)).alias("level"), F.regexp_replace(run, r"(?md)^\x02*\x03", "").alias("wording")))
+    return F.filter(passages, lambda x: has_words(x["wording"]))
+
+
+def pieces(passage: Column) -> Column:
+    """Hashes of the sentences of a passage, however it is wrapped, and of its
+    other lines. Those may be parts of sentences, cut where the text was wrapped."""
+
+    def hashes(parts: Column) -> Column:
+        return F.array_distinct(F.transform(F.filter(parts, has_words), passage_hash))
+
+    sentences, lines = hashes(F.split(passage, BREAKS)), hashes(F.split(passage, "\n"))
+    return F.concat(
+        F.transform(sentences, lambda h: F.struct(h.alias("piece"), F.lit(True).alias("whole"))),
+        F.transform(F.array_except(lines, sentences), lambda h: F.struct(h.alias("piece"), F.lit(False).alias("whole"))),
+    )
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
-    """Conversations in reply order, without quotes.
+    """Conversations in the order of their turns, without quotes.
 
     ``messages`` has conv_id, turn, role and text; turns of a conversation
     ascend with time. Returns for each message its ``body`` (its own lines),
-    ``quote_levels`` (the deepest), ``n_quoted`` and ``n_linked`` (quoted lines,
-    and those found in an earlier message) and ``reply_to``, the latest turn
-    that it quotes at the first level. A passage that several messages wrote
-    belongs to the first. Messages without a conv_id or turn are kept and link
-    to nothing; a null text gives an empty body. Repeated rows stay repeated.
+    ``quote_levels`` (the deepest), ``n_quoted`` and ``n_linked`` (quoted
+    passages, and those with a sentence or line found in an earlier message),
+    and ``reply_to``, the latest turn that it quotes at the first level. A sentence that several
+    messages wrote belongs to the first. Messages without a conv_id or turn are
+    kept and link to nothing; a null text gives an empty body. Repeated rows
+    stay repeated.
     """
-    parsed = messages.select("conv_id", "turn", "role", parsed_lines(F.col("text")).alias("lines"))
-    own = F.filter("lines", lambda x: (x["level"] == 0) & ~x["wording"].rlike(ATTRIBUTION))
-    body = F.trim(F.array_join(F.transform(own, lambda x: x["wording"]), "\n"))
-    quoted = F.filter("lines", lambda x: (x["level"] > 0) & x["wording"].rlike(r"[\p{L}\p{N}]") & ~x["wording"].rlike(ATTRIBUTION))
-    levels = F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0))
-
-    written = parsed.select("conv_id", F.col("turn").alias("source"), F.explode(own).alias("line"))
-    written = written.where(F.col("line.wording").rlike(r"[\p{L}\p{N}]"))
-    first = written.groupBy("conv_id", passage_hash(F.col("line.wording")).alias("passage")).agg(F.min("source").alias("source"))
-
-    # Distinct, so that repeated rows of a message count its quotes once.
-    passages = parsed.select("conv_id", "turn", F.explode(F.transform(quoted, lambda x: F.struct(x["level"].alias("level"), passage_hash(x["wording"]).alias("passage")))).alias("q"))
-    passages = passages.select("conv_id", "turn", "q.level", "q.passage").distinct()
-    found = passages.join(first, ["conv_id", "passage"]).where(F.col("source") < F.col("turn"))
-    links = found.groupBy("conv_id", "turn").agg(
-        F.count("*").alias("n_linked"), F.max(F.when(F.col("level") == 1, F.col("source"))).alias("reply_to")
+    parsed = messages.select("conv_id", "turn", "role", parsed_lines(F.col("text")).alias("lines")).withColumn("passages", joined_passages(F.col("lines")))
+    body = F.trim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["wording"]), "\n"))
+    quoted = F.transform(F.filter("passages", lambda x: x["level"] > 0), lambda x: passage_hash(x["wording"]))
+    bodies = parsed.select(
+        "conv_id", "turn", "role", body.alias("body"), F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0)).alias("quote_levels"),
+        F.size(F.array_distinct(quoted)).cast("long").alias("n_quoted"),
     )
-    bodies = parsed.select("conv_id", "turn", "role", body.alias("body"), levels.alias("quote_levels"), F.size(F.array_distinct(quoted)).cast("long").alias("n_quoted"))
+
+    passages = parsed.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode("passages").alias("p"))
+    written = passages.where("p.level = 0").select("conv_id", "turn", F.explode(pieces(F.col("p.wording"))).alias("s"))
+    first = written.groupBy("conv_id", "s.piece").agg(F.min("turn").alias("source"))
+    looked_up = passages.where("p.level > 0").select("conv_id", "turn", "p.level", passage_hash(F.col("p.wording")).alias("passage"), F.explode(pieces(F.col("p.wording"))).alias("s"))
+    found = looked_up.select("conv_id", "turn", "level", "passage", "s.*").join(first, ["conv_id", "piece"]).where(F.col("source") < F.col("turn"))
+    latest = [F.max(F.when((F.col("level") == 1) & sure, F.col("source"))) for sure in (F.col("whole"), F.lit(True))]
+    links = found.groupBy("conv_id", "turn").agg(F.count_distinct("passage").alias("n_linked"), F.coalesce(*latest).alias("reply_to"))
     return bodies.join(links, ["conv_id", "turn"], "left").na.fill({"n_linked": 0}).orderBy("conv_id", "turn")
