@@ -157,3 +157,9 @@ def test_wrapped_quotes_link(spark):
     # Made-up mail: a paragraph on one line, quoted over several.
     rows = linked_mail(spark, ["Hello\nWe could meet on Monday at the station and walk. Is that fine with all of you", "Yes.\n> Hello\n> We could meet on Monday at\n> the station and walk. Is that fine\n> with all of you"])
     assert [(r["reply_to"], r["n_quoted"], r["n_linked"]) for r in rows] == [(None, 0, 0), (0, 1, 1)]
+
+
+def test_branches_are_read_one_after_the_other(spark):
+    # Made-up mail: 1 and 2 answer 0, 3 and 5 answer 1, 4 answers 2; 6 starts anew.
+    rows = linked_mail(spark, ["Root", "One\n> Root", "Two\n> Root", "Three\n> One", "Four\n> Two", "Five\n> One", "Six"])
+    assert [(r["turn"], r["thread"], r["position"]) for r in rows] == [(0, 0, 0), (1, 0, 1), (3, 0, 2), (5, 0, 3), (2, 0, 4), (4, 0, 5), (6, 6, 0)]

@@ -4,14 +4,17 @@ Replies quote earlier messages with ">" before each line, once per level, and
 mail programs wrap the lines anew. So quoted lines are joined to passages, cut
 into sentences, normalised, hashed and looked up among the sentences and lines
 that other messages of the conversation wrote themselves. That tells which
-message each one answers, and lets the conversation be read without its quotes.
+message each one answers, and lets the conversation be read without its quotes,
+each thread in the order of its replies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm import tables
+
 QUOTE_MARKS = r"^[> \t]*>"
 ATTRIBUTION = r"(?im)^[^\n]*\bwrote:[ \t]*(?:\r?\n|$)"
 # Ends of sentences, and empty lines between paragraphs.
@@ -61,14 +64,46 @@ def pieces(passage: Column) -> Column:
     )
 
 
+def reply_order(replies: DataFrame) -> DataFrame:
+    """``conv_id, turn, thread, position`` for messages with ``reply_to``.
+
+    A thread is named after its first turn. Each message is followed by the
+    answers to it, with all that answer those, and only answers to the same
+    message are ordered by turn. Entering and leaving a message are the steps of
+    a walk through the thread; doubling how far each step sees ahead gives its
+    place after a logarithmic number of joins.
+    """
+
+    def step(turn: str, leaving: bool) -> Column:
+        return F.when(F.col(turn).isNotNull(), F.struct(F.col(turn).alias("turn"), F.lit(leaving).alias("leaving")))
+
+    answers = replies.where("reply_to is not null")
+    siblings = answers.withColumn("sibling", F.lead("turn").over(Window.partitionBy("conv_id", "reply_to").orderBy("turn")))
+    siblings = siblings.unionByName(replies.where("reply_to is null"), allowMissingColumns=True)
+    children = answers.groupBy("conv_id", "reply_to").agg(F.min("turn").alias("child")).withColumnRenamed("reply_to", "turn")
+    entering = F.struct(step("turn", False).alias("at"), F.coalesce(step("child", False), step("turn", True)).alias("next"), F.lit(1).cast("long").alias("ahead"))
+    leaving = F.struct(step("turn", True).alias("at"), F.coalesce(step("sibling", False), step("reply_to", True)).alias("next"), F.lit(0).cast("long").alias("ahead"))
+    both = siblings.join(children, ["conv_id", "turn"], "left").select("conv_id", F.col("turn").alias("last"), F.explode(F.array(entering, leaving)).alias("s"))
+    steps = tables.stored(both.select("conv_id", "s.at", "s.next", "s.ahead", "last"), "reply-steps")
+    while not steps.where("next is not null").isEmpty():
+        further = steps.select("conv_id", F.col("at").alias("next"), F.col("next").alias("beyond"), F.col("ahead").alias("more"), F.col("last").alias("end"))
+        moved = steps.where("next is not null").join(further, ["conv_id", "next"])
+        moved = moved.select("conv_id", "at", F.col("beyond").alias("next"), (F.col("ahead") + F.col("more")).alias("ahead"), F.col("end").alias("last"))
+        steps = tables.stored(moved.unionByName(steps.where("next is null")), "reply-steps")
+    entered = steps.where("not at.leaving").select("conv_id", F.col("at.turn").alias("turn"), F.col("last").alias("thread"), "ahead")
+    sizes = entered.where("turn = thread").select("conv_id", "thread", F.col("ahead").alias("size"))
+    return entered.join(sizes, ["conv_id", "thread"]).select("conv_id", "turn", "thread", (F.col("size") - F.col("ahead")).alias("position"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
-    """Conversations in the order of their turns, without quotes.
+    """Conversations in reply order, without quotes.
 
     ``messages`` has conv_id, turn, role and text; turns of a conversation
     ascend with time. Returns for each message its ``body`` (its own lines),
     ``quote_levels`` (the deepest), ``n_quoted`` and ``n_linked`` (quoted
     passages, and those with a sentence or line found in an earlier message),
-    and ``reply_to``, the latest turn that it quotes at the first level. A sentence that several
+    ``reply_to``, the latest turn that it quotes at the first level, and its
+    ``thread`` and ``position`` by ``reply_order``. A sentence that several
     messages wrote belongs to the first. Messages without a conv_id or turn are
     kept and link to nothing; a null text gives an empty body. Repeated rows
     stay repeated.
@@ -88,4 +123,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     found = looked_up.select("conv_id", "turn", "level", "passage", "s.*").join(first, ["conv_id", "piece"]).where(F.col("source") < F.col("turn"))
     latest = [F.max(F.when((F.col("level") == 1) & sure, F.col("source"))) for sure in (F.col("whole"), F.lit(True))]
     links = found.groupBy("conv_id", "turn").agg(F.count_distinct("passage").alias("n_linked"), F.coalesce(*latest).alias("reply_to"))
-    return bodies.join(links, ["conv_id", "turn"], "left").na.fill({"n_linked": 0}).orderBy("conv_id", "turn")
+    known = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn").distinct()
+    links = tables.stored(known.join(links, ["conv_id", "turn"], "left"), "quotation-links")
+    ordered = links.join(reply_order(links.select("conv_id", "turn", "reply_to")), ["conv_id", "turn"])
+    return bodies.join(ordered, ["conv_id", "turn"], "left").na.fill({"n_linked": 0}).orderBy("conv_id", "thread", "position", "turn")
