@@ -163,3 +163,9 @@ def test_branches_are_read_one_after_the_other(spark):
     # Made-up mail: 1 and 2 answer 0, 3 and 5 answer 1, 4 answers 2; 6 starts anew.
     rows = linked_mail(spark, ["Root", "One\n> Root", "Two\n> Root", "Three\n> One", "Four\n> Two", "Five\n> One", "Six"])
     assert [(r["turn"], r["thread"], r["position"]) for r in rows] == [(0, 0, 0), (1, 0, 1), (3, 0, 2), (5, 0, 3), (2, 0, 4), (4, 0, 5), (6, 6, 0)]
+
+
+def test_only_lines_above_a_quote_name_its_writer(spark):
+    # Made-up mail.
+    rows = linked_mail(spark, ["This is what she wrote:\nCome soon.", "Fine.\nAnn wrote:\n\n> This is what she wrote:\n> Come soon."])
+    assert [(r["body"], r["reply_to"]) for r in rows] == [("This is what she wrote:\nCome soon.", None), ("Fine.\n", 0)]

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from vitrine.llm import tables
 
 QUOTE_MARKS = r"^[> \t]*>"
-ATTRIBUTION = r"(?im)^[^\n]*\bwrote:[ \t]*(?:\r?\n|$)"
+# A line that names the writer of the quote below it: the next line that isn't
+# empty is quoted once more.
+ATTRIBUTION = r"(?imd)^((?:[ \t]*+>)*+)[^\n]*\bwrote:[ \t]*\r?\n(?=(?:\1[ \t]*\r?\n)*+\1[ \t]*>)"
 # Ends of sentences, and empty lines between paragraphs.
 BREAKS = r"(?<=[.!?:;。！？])\s+|(?<=[。！？])|\n\s*\n"
 
