@@ -141,6 +141,22 @@ def test_classifiers_learn_separable_texts():
     assert (model.scores(pa.array([f"you grumblefritz {varied()}", varied(), None])) >= 0.7).tolist() == [True, False, False]
 
 
+def test_rare_insults_count():
+    rng = random.Random(4)
+
+    def word(size):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+
+    def prose():
+        return " ".join(word(6) for _ in range(40))
+
+    insults = [word(11) for _ in range(100)]  # invented; each stands in 1% of the toxic texts
+    rude = [f"{prose()} {w} {prose()}" for _ in range(9) for w in insults]
+    model = toxicity.train([*rude, *(f"{prose()} {prose()}" for _ in rude)], [1] * len(rude) + [0] * len(rude))
+    assert (model.scores(pa.array([f"{prose()} {w} {prose()}" for w in insults])) >= 0.7).mean() > 0.9
+    assert (model.scores(pa.array([f"{prose()} {prose()}" for _ in insults])) >= 0.7).mean() < 0.1
+
+
 def test_quotes_link_to_their_first_message(spark):
     rows = [(1, 0, "Shall we meet?"), (1, 1, "Yes.\nSomeone wrote:\n> shall we  meet"), (1, 2, "When?\n> Yes.\n> > Shall we meet?"), (None, 0, None)]
     mail = spark.createDataFrame([(c, t, "user", x) for c, t, x in rows], "conv_id long, turn long, role string, text string")

@@ -94,7 +94,8 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 def class_dictionary(own: list[np.ndarray], other: list[np.ndarray], size: int = DICTIONARY_BYTES) -> bytes:
     """The most frequent runs of codes that are typical of one class: each code
-    stands in at least 1.5% of the class's texts and 20 times as often as in the other's."""
+    stands in at least three of the class's texts, so that rare words count too, and
+    20 times as often as in the other's."""
     counts = []
     for texts in (own, other):
         codes, n = np.unique(np.concatenate([np.unique(t) for t in texts] or [np.zeros(0, np.uint64)]), return_counts=True)
@@ -104,7 +105,7 @@ def class_dictionary(own: list[np.ndarray], other: list[np.ndarray], size: int =
     if len(others):
         at = np.minimum(np.searchsorted(others, codes), len(others) - 1)
         elsewhere = np.where(others[at] == codes, other_share[at], 0)
-    typical = codes[(share >= 0.015) & (share * len(own) >= 3) & (share >= 20 * elsewhere)]
+    typical = codes[(share * len(own) >= 3) & (share >= 20 * elsewhere)]
     runs: Counter[bytes] = Counter()
     for text in own:
         inside = np.concatenate(([False], np.isin(text, typical), [False]))
