@@ -84,3 +84,18 @@ def test_searches_reuse_the_cells_and_score_part_of_the_index(spark, mid_dir, mo
     scored = probed.join(sizes, "cell").agg(F.sum("size")).first()[0]
     assert scored < 0.7 * questions.count() * members.count()
     assert jobs.search_approximate(spark, mid_dir).count() == 5 * questions.count()
+
+
+def test_recall_is_measured_on_all_queries(spark, monkeypatch):
+    asked, exact = [], jobs.nearest
+
+    def counted(queries, *args, **kwargs):
+        asked.append(queries.count())
+        return exact(queries, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "nearest", counted)
+    queries = spark.range(501).selectExpr("cast(id as string) question", "array(1D, cast(id as double)) embeddings")
+    members = spark.range(10).selectExpr("cast(id as string) product_id", "array(cast(id as double), 1D) embeddings", "0 cell")
+    centroids = spark.createDataFrame([(0, [0.6, 0.8])], "cell int, embeddings array<double>")
+    assert jobs._measured_recall(queries, members, centroids, "question") == 1.0
+    assert asked == [501]

@@ -20,8 +20,6 @@ from vitrine.sources.versioned import VersionedTable, location_key
 
 N_CELLS = 64
 PROBES = 4
-# Queries of each kind that recall is measured on: those with the lowest hashes.
-RECALL_QUERIES = 500
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +32,10 @@ def _probe(queries: DataFrame, members: DataFrame, centroids: DataFrame, key: st
 
 
 def _measured_recall(queries: DataFrame, members: DataFrame, centroids: DataFrame, key: str) -> float:
-    some = queries.select(key, "embeddings").orderBy(F.xxhash64(key), key).limit(RECALL_QUERIES).checkpoint()
-    exact = nearest(some, members, TOP_K, query_key=key, exclude_self=key == "query_id", decimals=SCORE_DECIMALS)
-    return cells.recall_at_k(_probe(some, members, centroids, key), exact, key, TOP_K)
+    """Recall over all queries, against the exact search."""
+    asked = queries.select(key, "embeddings").checkpoint()
+    exact = nearest(asked, members, TOP_K, query_key=key, exclude_self=key == "query_id", decimals=SCORE_DECIMALS)
+    return cells.recall_at_k(_probe(asked, members, centroids, key), exact, key, TOP_K)
 
 
 def current_cells(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, dict[str, float]]:
@@ -47,7 +46,7 @@ def current_cells(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     vectors, version = current_vector_index(spark, tables_dir)
     table = VersionedTable(spark, shared_dir(spark, f"vector_cells-{location_key(tables_dir)}"))
     current = table.current()
-    made_for = {"vector_version": version.version, "cells": N_CELLS, "probes": PROBES, "candidates_per_hit": cells.CANDIDATES_PER_HIT}
+    made_for = {"vector_version": version.version, "cells": N_CELLS, "probes": PROBES, "candidates_per_hit": cells.CANDIDATES_PER_HIT, "recall_on": "all"}
     if current is None or current.meta.get("made_for") != made_for:
         index = vectors.read(version)
         built = cells.spherical_kmeans(index, N_CELLS)
