@@ -70,11 +70,12 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(values + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
-def word_ranges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every run of bytes between ASCII white space and text bounds."""
+def word_ranges(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes between text bounds and the bytes
+    that ``between`` marks, ASCII white space unless told otherwise."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    word = ~_SPACE[data]
+    word = ~between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[bounds] = True
     before = np.concatenate(([False], word[:-1]))
