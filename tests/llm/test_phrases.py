@@ -67,14 +67,14 @@ def test_small_memory_changes_nothing(rows):
         for ids, pieces, name in phrases.word_ids(pa.array(texts), pa.array(langs)):
             for a in range(0, len(ids), 50):
                 own, sample, inverse = phrases.np.unique(ids[a : a + 52], return_index=True, return_inverse=True)
-                trie.count(trie.number(own, name(sample + a))[inverse], pieces[a : a + 52], 50)
+                trie.count(trie.number(own, lambda new: name(sample[new] + a))[inverse], pieces[a : a + 52], 50)
                 if trie.size() > 120:
                     for k, n in zip(*trie.give_away(60)):
                         given[int(k)] += int(n)
         assert len(trie.leaves) > 5 and given
         for k, n in zip(*trie.give_away(0)):
             given[int(k)] += int(n)
-        names = [w for _, w in trie.words]
+        names = trie.words
     plain = Counter()
     for text in texts:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").lower()):

@@ -13,7 +13,8 @@ share one with a probability of V**2 / 2**65.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,11 @@ WORD_BITS = 21
 PAIR_MASK = ~((1 << WORD_BITS) - 1)
 FIRST_MASK = ~((1 << 2 * WORD_BITS) - 1)
 MAX_WORDS = (1 << WORD_BITS) - 1
-CHUNK_WORDS = 500_000  # words that are counted at once
+CHUNK_WORDS = 250_000  # words that are counted at once
 SLOT_BITS = 17
 LEAF_PHRASES = 2**SLOT_BITS * 2 // 3
-MAX_PHRASES = 3_000_000  # what a task holds before it gives subtrees away
-PARTITION_BYTES = 12_000_000  # of text whose phrases one partition merges
+MAX_PHRASES = 1_000_000  # what a task holds before it gives subtrees away
+PARTITION_BYTES = 4_000_000  # of text whose phrases one partition merges
 RANK_PARTS = 64  # parts of a language that are ranked by themselves first
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -83,7 +84,8 @@ class PhraseTrie:
     def __init__(self) -> None:
         self.ids = np.zeros(0, np.uint64)  # of the known words, ascending, with their numbers
         self.numbers = np.zeros(0, np.int64)
-        self.words: list[tuple[str, bytes]] = []
+        self.langs: list[str] = []
+        self.words: list[bytes] = []
         self.by_number = np.zeros(1, np.uint64)
         self.totals = np.zeros(1, np.int64)
         self.leaves = [Leaf(0)]
@@ -91,15 +93,18 @@ class PhraseTrie:
     def size(self) -> int:
         return sum(leaf.size for leaf in self.leaves)
 
-    def number(self, ids: np.ndarray, name: list[tuple[str, bytes]]) -> np.ndarray:
-        """The numbers of distinct word ids; new ones take the next numbers."""
+    def number(self, ids: np.ndarray, name: Callable[[np.ndarray], tuple[list[str], list[bytes]]]) -> np.ndarray:
+        """The numbers of distinct word ids; new ones take the next numbers.
+        ``name`` gives the languages and letters of the ids at given places."""
         at = np.searchsorted(self.ids, ids)
         known = at < len(self.ids)
         known[known] = self.ids[at[known]] == ids[known]
         new = np.flatnonzero(~known)
         self.numbers = np.insert(self.numbers, at[new], len(self.words) + 1 + np.arange(len(new)))
         self.ids = np.insert(self.ids, at[new], ids[new])
-        self.words += [name[i] for i in new.tolist()]
+        langs, words = name(new)
+        self.langs += langs
+        self.words += words
         self.by_number = np.append(self.by_number, ids[new])
         self.totals = np.append(self.totals, np.zeros(len(new), np.int64))
         return self.numbers[np.searchsorted(self.ids, ids)]
@@ -176,7 +181,7 @@ class PhraseTrie:
     def word_counts(self, partitions: int) -> pa.RecordBatch:
         ids = self.by_number[1:]
         part = partition_of(ids, np.zeros_like(ids), partitions)
-        columns = {"part": pa.array(part, pa.int32()), "lang": pa.array([x for x, _ in self.words], pa.string()), "word": pa.array([w for _, w in self.words], pa.binary()).cast(pa.string()), "id": pa.array(ids.view(np.int64)), "n": pa.array(self.totals[1:])}
+        columns = {"part": pa.array(part, pa.int32()), "lang": pa.array(self.langs, pa.string()), "word": pa.array(self.words, pa.binary()).cast(pa.string()), "id": pa.array(ids.view(np.int64)), "n": pa.array(self.totals[1:])}
         return pa.RecordBatch.from_pydict(columns)
 
 
@@ -189,12 +194,14 @@ def partition_of(a: np.ndarray, b: np.ndarray, partitions: int) -> np.ndarray:
     return ((mix(a * np.uint64(3) + mix(b)) >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
 
 
-def word_ids(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, object]]:
+def word_ids(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Callable]]:
     """For slices of the texts: the id of each word, its piece, and a function
     that names the words at given places."""
     data, bounds = flat_bytes(texts)
     names = langs.cast(pa.string()).fill_null(NO_LANGUAGE)
-    spoken = hash_ranges(*(lambda raw, at: (raw, at[:-1], at[1:]))(*flat_bytes(names)))
+    raw_names, at = flat_bytes(names)
+    spoken = hash_ranges(raw_names, at[:-1], at[1:])
+    names = [sys.intern(x) for x in names.to_pylist()]
     for first, last in slices(bounds):
         part, inner = _LOWER[data[bounds[first] : bounds[last]]], bounds[first : last + 1] - bounds[first]
         starts, ends = word_ranges(part, inner, _BETWEEN)
@@ -204,9 +211,9 @@ def word_ids(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[np.ndarray, np.
         ids = np.maximum(mix(hash_ranges(part, starts, ends) ^ spoken[first + text]), np.uint64(1))
         pieces = np.cumsum(_ENDS[part])[starts] + text
 
-        def name(places: np.ndarray, part=part, starts=starts, ends=ends, text=text, first=first) -> list[tuple[str, bytes]]:
+        def name(places: np.ndarray, part=part, starts=starts, ends=ends, text=text, first=first) -> tuple[list[str], list[bytes]]:
             raw = part.tobytes()
-            return [(names[first + t].as_py(), raw[a:b]) for a, b, t in zip(starts[places].tolist(), ends[places].tolist(), text[places].tolist())]
+            return [names[first + t] for t in text[places].tolist()], [raw[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())]
 
         yield ids, pieces, name
 
@@ -229,7 +236,7 @@ def phrase_runs(docs: DataFrame, partitions: int) -> DataFrame:
                     if len(trie.words) + len(own) > MAX_WORDS:
                         yield from given(0)
                         trie = PhraseTrie()
-                    words = trie.number(own, name(sample + a))[inverse]
+                    words = trie.number(own, lambda new: name(sample[new] + a))[inverse]
                     trie.count(words, pieces[a : a + CHUNK_WORDS + 2], CHUNK_WORDS)
                     if trie.size() > MAX_PHRASES:
                         yield from given(MAX_PHRASES // 2)
