@@ -15,11 +15,12 @@ groups of near copies don't cost all their pairs, and no link is lost.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import tables
@@ -32,6 +33,9 @@ BATCH_SHINGLES = 2_000_000  # what a task gathers before it deals them to fragme
 BUCKET_TEXTS = 10_000  # texts that are put together again in one task
 OVERLAP_PARTS = 8  # partial overlaps counted per pair
 SIGNATURE_WORDS = 16  # of 64 bits
+NO_LINK = 2**62
+BLOCK_TEXTS = 1000  # of one shingle that are compared with as many others in a task
+CELL_TEXTS = 20_000  # of rarer shingles that a task works on
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -204,10 +208,9 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
 
 
 def signatures(texts: DataFrame) -> DataFrame:
-    """``set_key, alone, s0, s1, ...``: how many shingles only this text holds,
+    """``set_key, alone, signature``: how many shingles only this text holds,
     and for the others one bit per hash value, set if an odd number of them
     have it. Two sets differ in at least as many shingles as bits."""
-    names = [f"s{i}" for i in range(SIGNATURE_WORDS)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,21 +218,74 @@ def signatures(texts: DataFrame) -> DataFrame:
             at, flat = hashes.offsets.to_numpy(), hashes.values.to_numpy() & (64 * SIGNATURE_WORDS - 1)
             odd = [np.bincount(flat[a:b], minlength=64 * SIGNATURE_WORDS) & 1 for a, b in zip(at[:-1], at[1:])]
             words = np.packbits(np.array(odd, np.uint8).reshape(len(batch), -1), axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), batch.column("alone"), *(pa.array(words[:, i]) for i in range(SIGNATURE_WORDS))], names=["set_key", "alone", *names])
+            ends = pa.array(np.arange(0, words.size + 1, SIGNATURE_WORDS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), batch.column("alone"), pa.ListArray.from_arrays(ends, pa.array(words.ravel()))], names=["set_key", "alone", "signature"])
 
     rows = texts.select("set_key", (F.col("n") - F.col("n_shared")).alias("alone"), F.flatten("parts").alias("hashes"))
-    return rows.mapInArrow(sign, ", ".join(f"{c} long" for c in ("set_key", "alone", *names)))
-
-
-def may_link() -> Column:
-    """Whether texts a and b can reach PERCENT if a given shingle is the first
-    that they share. The overlap is at most what follows in either, and the
-    sets must not differ in more shingles than the similarity allows."""
-    total = F.col("n_a") + F.col("n_b")
-    differing = F.col("alone_a") + F.col("alone_b")
-    for i in range(SIGNATURE_WORDS):
-        differing = differing + F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b")))
-    return (F.least("rest_a", "rest_b") * (100 + PERCENT) >= total * PERCENT) & (differing * (100 + PERCENT) <= total * (100 - PERCENT))
+    return rows.mapInArrow(sign, "set_key long, alone long, signature array<long>")
+
+
+def differences(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> np.ndarray:
+    """(left, right): at least how many shingles only one of two texts has, or
+    NO_LINK where they can't link two components. If a given shingle is the
+    first that both share, the overlap is at most what follows in either, and
+    the sets must not differ in more shingles than the similarity allows."""
+    count = left["alone"][:, None] + right["alone"]
+    for a, b in zip(left["signature"].T, right["signature"].T):
+        count += np.bitwise_count(a[:, None] ^ b)
+    total = left["n"][:, None] + right["n"]
+    enough = np.minimum(left["rest"][:, None], right["rest"]) * (100 + PERCENT) >= total * PERCENT
+    fit = enough & (count * (100 + PERCENT) <= total * (100 - PERCENT)) & (left["component"][:, None] != right["component"])
+    return np.where(fit, count, NO_LINK)
+
+
+def candidates(groups: DataFrame, every: bool) -> DataFrame:
+    """Pairs (a, b) of texts that share a rare shingle and may link two
+    components: all of them, or for each text only the one that differs least.
+
+    The texts of a shingle are dealt to blocks, and blocks are compared with
+    each other in one task each. Pairs are compared there; only the result
+    leaves the task.
+    """
+    total = groups.count()
+    buckets = -(-total // CELL_TEXTS) or 1
+    sizes = groups.groupBy("shingle").agg((F.floor((F.count("*") - 1) / BLOCK_TEXTS) + 1).cast("int").alias("blocks"))
+    dealt = groups.join(sizes, "shingle").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = [F.pmod(F.xxhash64("shingle"), F.lit(buckets)).alias("bucket"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("shingle")
+        own = {c: rows[c].to_numpy() for c in ("shingle", "set_key", "n", "rest", "component", "alone", "block")}
+        own["signature"] = rows["signature"].combine_chunks().flatten().to_numpy().reshape(len(rows), SIGNATURE_WORDS)
+        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+        edges = np.append(np.unique(own["shingle"], return_index=True)[1], len(rows))
+        out = []
+        for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            places = np.arange(first, last)
+            left, right = (places[own["block"][places] == b] for b in (low, high))
+            for at in range(0, len(left), 256):
+                some = left[at : at + 256]
+                count = differences({c: x[some] for c, x in own.items()}, {c: x[right] for c, x in own.items()})
+                if every:
+                    a, b = np.nonzero(count < NO_LINK)
+                elif count.size:
+                    a = np.concatenate((np.arange(len(some)), count.argmin(axis=0)))
+                    b = np.concatenate((count.argmin(axis=1), np.arange(len(right))))
+                    fit = count[a, b] < NO_LINK
+                    a, b = a[fit], b[fit]
+                else:
+                    continue
+                keys = np.sort(np.stack((own["set_key"][some[a]], own["set_key"][right[b]])), axis=0)
+                out.append(np.unique(np.concatenate((keys, count[a, b][None])), axis=1))
+        a, b, count = np.unique(np.concatenate(out, axis=1), axis=1) if out else np.zeros((3, 0), np.int64)
+        return pa.table({"a": a, "b": b, "differing": count})
+
+    found = dealt.select(*cell, "block", *groups.columns).groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long, differing long")
+    if every:
+        return found.select("a", "b").distinct()
+    ends = found.select(F.explode(F.array("a", "b")).alias("text"), F.struct("differing", "a", "b").alias("pair"))
+    return ends.groupBy("text").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct()
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -272,31 +328,24 @@ def open_groups(rare: DataFrame, found: DataFrame) -> DataFrame:
 def text_components(texts: DataFrame) -> DataFrame:
     """``set_key, component`` of all linked texts.
 
-    Comparing each text of a group with one leader joins most of a group of
-    near copies. It is repeated with other leaders while that links many more
-    texts; then all pairs that are still open are compared.
+    First each text is compared with one leader of its groups. Then the texts
+    of groups that still hold several components are compared with each other,
+    and for each the closest that may link is tried, until that links no more.
+    What is left then, near misses for the most part, is tried pair by pair.
     """
     rare = tables.stored(rare_shingles(texts), "rare-shingles")
-    least_news = texts.count() // 20
     leaders = rare.groupBy("shingle").agg(F.min("set_key").alias("b"), F.count("*").alias("holders")).where("holders > 1")
     led = rare.join(leaders, "shingle").where("set_key != b").groupBy(F.col("set_key").alias("a")).agg(F.min("b").alias("b"))
     links = tables.stored(linked(led, texts), "links")
-    found, turn, news = components(links), 0, links.count()
-    while news > least_news:
-        turn += 1
-        groups = tables.stored(open_groups(rare, found), "open-groups")
-        leader = F.min_by(F.struct("set_key", "component"), F.xxhash64("set_key", F.lit(turn)))
-        leaders = groups.groupBy("shingle").agg(leader.alias("l")).select("shingle", F.col("l.set_key").alias("b"), F.col("l.component").alias("other"))
-        pairs = groups.join(leaders, "shingle").where("component != other").select(F.col("set_key").alias("a"), "b").distinct()
-        more = tables.stored(linked(pairs, texts), "links")
-        news = more.count()
+    signed = signatures(texts)
+    every = False
+    while True:
+        groups = tables.stored(open_groups(rare, components(links)).join(signed, "set_key"), "open-groups")
+        more = tables.stored(linked(candidates(groups, every), texts), "links")
         links = links.unionByName(more)
-        found = components(links)
-    groups = tables.stored(open_groups(rare, found).join(signatures(texts), "set_key"), "open-groups")
-    left, right = (groups.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in groups.columns if c != "shingle")) for x in "ab")
-    pairs = left.join(right, "shingle").where((F.col("component_a") < F.col("component_b")) & may_link())
-    pairs = tables.stored(pairs.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct(), "pairs")
-    return components(links.unionByName(linked(pairs, texts)))
+        if every:
+            return components(links)
+        every = more.isEmpty()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -314,12 +363,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of similar ones: the one with
-    the smallest doc_id. Rows that repeat a doc_id are kept once."""
-    found = similar_documents(docs)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy("doc_id")
-    return docs.join(kept, "doc_id").withColumn("_copy", F.row_number().over(first)).where("_copy = 1").select(*docs.columns)
+    """``docs`` with one row of each group of similar texts: that with the
+    smallest doc_id, and the first of several such. Rows without a doc_id count
+    after all others. Texts without words are similar to none and stay."""
+    row = next(name for name in map("row_{}".format, itertools.count()) if name not in docs.columns)
+    numbered = tables.stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    found = similar_documents(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = found.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(F.min_by(row, first).alias(row))
+    return numbered.join(kept.select(row), row).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
