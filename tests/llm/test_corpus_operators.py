@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -185,3 +186,19 @@ def test_only_lines_above_a_quote_name_its_writer(spark):
     # Made-up mail.
     rows = linked_mail(spark, ["This is what she wrote:\nCome soon.", "Fine.\nAnn wrote:\n\n> This is what she wrote:\n> Come soon."])
     assert [(r["body"], r["reply_to"]) for r in rows] == [("This is what she wrote:\nCome soon.", None), ("Fine.\n", 0)]
+
+
+def test_long_quotes_take_linear_time(spark):
+    """Made-up mail: 30,000 different lines, quoted once."""
+    lines = [f"line {i} of a long report" for i in range(30_000)]
+    start = time.monotonic()
+    rows = linked_mail(spark, ["\n".join(lines), "\n".join(["Read.", *(f"> {x}" for x in lines)])])
+    assert [(r["reply_to"], r["n_linked"]) for r in rows] == [(None, 0), (0, 1)]
+    assert time.monotonic() - start < 60
+
+
+def test_no_language_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, None, None), (2, "some text", None)], "doc_id long, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        found = language.identify(table, language.train_on(docs)).collect()
+        assert all(r["lang_pred"] == "und" for r in found) and len(found) == table.count()

@@ -154,7 +154,8 @@ def in_training_part(doc_id: str = "doc_id") -> F.Column:
 
 def train_on(docs: DataFrame) -> LanguageModel:
     """Train on at most SAMPLE_ROWS texts of each language, those with the
-    lowest hashes of their ids, and SAMPLE_CHARS characters of each."""
+    lowest hashes of their ids, and SAMPLE_CHARS characters of each. With no
+    text to learn from, every language is undetermined."""
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & in_training_part())
     room = F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)
     part = F.substring("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(SAMPLE_CHARS))
@@ -162,7 +163,7 @@ def train_on(docs: DataFrame) -> LanguageModel:
     ranked = known.select("doc_id", "lang", part.alias("part")).withColumn("n", F.row_number().over(order))
     sample = ranked.where(F.col("n") <= SAMPLE_ROWS).toPandas().sort_values(["lang", "n"])
     if sample.empty:
-        raise ValueError("no document has both a text and a language to learn from")
+        return train(["-"], [UNDETERMINED])
     return train(sample["part"].tolist(), sample["lang"].tolist())
 
 

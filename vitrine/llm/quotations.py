@@ -44,12 +44,14 @@ def has_words(wording: Column) -> Column:
 
 
 def joined_passages(lines: Column) -> Column:
-    """The consecutive lines of one level as one passage each, with its level.
-    Each line is marked with its level, so that a single search finds the runs."""
+    """The consecutive lines of one level as one passage each, with its level
+    and hash. Each line is marked with its level, so that a single search finds
+    the runs."""
     marked = F.array_join(F.transform(lines, lambda x: F.concat(F.repeat(F.lit("\x02"), x["level"]), F.lit("\x03"), x["wording"])), "\n")
     runs = F.regexp_extract_all(marked, F.lit(r"(?md)^(\x02*+)\x03[^\n]*+(?:\n\1\x03[^\n]*+)*+"), F.lit(0))
     passages = F.transform(runs, lambda run: F.struct(F.length(F.regexp_extract(run, r"^\x02*", 0)).alias("level"), F.regexp_replace(run, r"(?md)^\x02*\x03", "").alias("wording")))
-    return F.filter(passages, lambda x: has_words(x["wording"]))
+    worded = F.filter(passages, lambda x: has_words(x["wording"]))
+    return F.transform(worded, lambda x: F.struct(x["level"].alias("level"), x["wording"].alias("wording"), passage_hash(x["wording"]).alias("hash")))
 
 
 def pieces(passage: Column) -> Column:
@@ -110,18 +112,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     kept and link to nothing; a null text gives an empty body. Repeated rows
     stay repeated.
     """
-    parsed = messages.select("conv_id", "turn", "role", parsed_lines(F.col("text")).alias("lines")).withColumn("passages", joined_passages(F.col("lines")))
+    lines = messages.select("conv_id", "turn", "role", parsed_lines(F.col("text")).alias("lines"))
     body = F.trim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["wording"]), "\n"))
-    quoted = F.transform(F.filter("passages", lambda x: x["level"] > 0), lambda x: passage_hash(x["wording"]))
-    bodies = parsed.select(
-        "conv_id", "turn", "role", body.alias("body"), F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0)).alias("quote_levels"),
-        F.size(F.array_distinct(quoted)).cast("long").alias("n_quoted"),
-    )
+    levels = F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0))
+    parsed = tables.stored(lines.select("conv_id", "turn", "role", body.alias("body"), levels.alias("quote_levels"), joined_passages(F.col("lines")).alias("passages")), "parsed-messages")
+    quoted = F.transform(F.filter("passages", lambda x: x["level"] > 0), lambda x: x["hash"])
+    bodies = parsed.select("conv_id", "turn", "role", "body", "quote_levels", F.size(F.array_distinct(quoted)).cast("long").alias("n_quoted"))
 
     passages = parsed.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode("passages").alias("p"))
     written = passages.where("p.level = 0").select("conv_id", "turn", F.explode(pieces(F.col("p.wording"))).alias("s"))
     first = written.groupBy("conv_id", "s.piece").agg(F.min("turn").alias("source"))
-    looked_up = passages.where("p.level > 0").select("conv_id", "turn", "p.level", passage_hash(F.col("p.wording")).alias("passage"), F.explode(pieces(F.col("p.wording"))).alias("s"))
+    looked_up = passages.where("p.level > 0").select("conv_id", "turn", "p.level", F.col("p.hash").alias("passage"), F.explode(pieces(F.col("p.wording"))).alias("s"))
     found = looked_up.select("conv_id", "turn", "level", "passage", "s.*").join(first, ["conv_id", "piece"]).where(F.col("source") < F.col("turn"))
     latest = [F.max(F.when((F.col("level") == 1) & sure, F.col("source"))) for sure in (F.col("whole"), F.lit(True))]
     links = found.groupBy("conv_id", "turn").agg(F.count_distinct("passage").alias("n_linked"), F.coalesce(*latest).alias("reply_to"))
