@@ -3,16 +3,16 @@
 
 The manifest of every version records the key, the source schema, the
 embedder and its dimension, so a refresh can tell a plain sync from a change
-that needs a rebuild. A sync embeds only rows whose search text is new or
-changed; unchanged rows keep their stored vector. Each write is a new version,
-switched to last.
+that needs a rebuild. A sync writes only the rows that differ from the stored
+ones, and embeds only those whose search text is new or changed. Each write is a
+new version, switched to last.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.embedding import HashingEmbedder
@@ -68,19 +68,31 @@ def sync(source: DataFrame, root: str, key: str = "product_id", text_col: str =
 
     Rows whose key and search text are already indexed keep their vector;
     new or changed text is embedded; keys gone from the source leave."""
-    embedder = embedder or HashingEmbedder()
     table = VersionedTable(source.sparkSession, root)
-    current = table.current()
-    stored = table.read(current).select(
-        F.col(key), F.col(text_col).alias("_old_text"), F.col("embeddings").alias("_old_vec")
-    )
-    joined = source.join(stored, key, "left")
-    unchanged = F.col("_old_text").isNotNull() & (F.col("_old_text") == F.col(text_col)) & F.col("_old_vec").isNotNull()
-    kept = joined.where(unchanged).withColumn("embeddings", F.col("_old_vec"))
-    fresh = joined.where(~unchanged).withColumn("embeddings", embedder.embed(F.col(text_col)))
-    rows = kept.unionByName(fresh).drop("_old_text", "_old_vec")
+    return _write_changes(source, table.read(), table, key, text_col, embedder or HashingEmbedder(), extra_meta)
+
+
+def _row_hash(columns: list[str]) -> Column:
+    """Differs if any value does; the flags tell on which side a NULL is."""
+    return F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+
+
+def _write_changes(source: DataFrame, stored: DataFrame, table: VersionedTable, key: str, text_col: str, embedder, extra_meta: dict | None) -> IndexResult:
+    """Commit what turns the ``stored`` rows into those of ``source``.
+
+    Rows are compared by hashes, so neither texts nor vectors are shuffled but
+    those of rows that changed."""
+    payload = [c for c in source.columns if c != "embeddings"]
+    new = source.select(key, _row_hash(payload).alias("_row"), _row_hash([text_col]).alias("_text"))
+    old = stored.select(key, _row_hash(payload).alias("_old_row"), _row_hash([text_col]).alias("_old_text"), F.col("embeddings").isNotNull().alias("_embedded"))
+    differing = new.join(old, key, "full_outer").where(~F.col("_row").eqNullSafe(F.col("_old_row")) | ~F.coalesce("_embedded", F.lit(True)))
+    same_text = (F.col("_text") == F.col("_old_text")) & F.col("_embedded")
+    touched = differing.select(key, F.col("_row").isNotNull().alias("_stays"), F.coalesce(same_text, F.lit(False)).alias("_same_text")).checkpoint()
+    vectors = stored.select(key, "embeddings").join(touched.where("_same_text").select(key), key, "left_semi")
+    rows = source.join(touched.where("_stays and not _same_text").select(key), key, "left_semi").withColumn("embeddings", embedder.embed(F.col(text_col)))
+    rows = rows.unionByName(source.drop("embeddings").join(vectors, key))
     meta = {**_meta(source, key, text_col, embedder, "sync"), **(extra_meta or {})}
-    version = table.commit(rows, meta, validate=_key_check(key))
+    version = table.commit_changes(rows, touched, meta, validate=_key_check(key))
     return IndexResult("sync", version, table.read(version))
 
 
@@ -102,21 +114,8 @@ def refresh(source: DataFrame, root: str, key: str = "product_id", text_col: str
 def sync_keys(source: DataFrame, touched: DataFrame, root: str, key: str = "product_id",
               text_col: str = SEARCH_TEXT_COLUMN, embedder=None, extra_meta: dict | None = None) -> IndexResult:
     """Sync only the keys in ``touched``: ``source`` holds their current
-    complete rows (keys absent from it leave the index). Rows of other keys
-    are copied from the current version untouched."""
-    embedder = embedder or HashingEmbedder()
+    complete rows (keys absent from it leave the index)."""
     table = VersionedTable(source.sparkSession, root)
-    stored = table.read(table.current())
     keys = touched.select(key).distinct()
-    untouched = stored.join(keys, key, "left_anti")
-    old = stored.join(keys, key, "left_semi").select(
-        F.col(key), F.col(text_col).alias("_old_text"), F.col("embeddings").alias("_old_vec")
-    )
-    joined = source.join(keys, key, "left_semi").join(old, key, "left")
-    unchanged = F.col("_old_text").isNotNull() & (F.col("_old_text") == F.col(text_col)) & F.col("_old_vec").isNotNull()
-    kept = joined.where(unchanged).withColumn("embeddings", F.col("_old_vec"))
-    fresh = joined.where(~unchanged).withColumn("embeddings", embedder.embed(F.col(text_col)))
-    changed = kept.unionByName(fresh).drop("_old_text", "_old_vec").select(*stored.columns)
-    meta = {**_meta(source, key, text_col, embedder, "sync"), **(extra_meta or {})}
-    committed = table.commit(untouched.unionByName(changed), meta, validate=_key_check(key))
-    return IndexResult("sync", committed, table.read(committed))
+    source, stored = source.join(keys, key, "left_semi"), table.read().join(keys, key, "left_semi")
+    return _write_changes(source, stored, table, key, text_col, embedder or HashingEmbedder(), extra_meta)

@@ -74,7 +74,7 @@ def build(rows: DataFrame, root: str, model: str = DEFAULT_MODEL, dim: int = DEF
 
 
 def sync(new_rows: DataFrame, root: str, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIMENSION) -> tuple[Version, DataFrame]:
-    """Take newer vector rows into the index.
+    """Take newer vector rows into the index, writing those rows only.
 
     Returns the new version and the products whose vector changed. Products
     with no newer valid row keep their stored vector (the feed signals no
@@ -91,9 +91,8 @@ def sync(new_rows: DataFrame, root: str, model: str = DEFAULT_MODEL, dim: int =
         .select(*VECTOR_COLUMNS)
         .checkpoint()
     )
-    kept = stored.join(newer.select("product_id"), "product_id", "left_anti")
     quarantine(new_rows, model, dim).write.mode("overwrite").parquet(f"{root}/_quarantine/v{current.version + 1}")
-    version = table.commit(kept.unionByName(newer), _meta(model, dim, "sync"))
+    version = table.commit_changes(newer, newer, _meta(model, dim, "sync"))
     return version, newer
 
 

@@ -7,6 +7,12 @@ Writing the same version again (a replayed batch) replaces it, which makes
 streaming writes idempotent. The manifest entry carries free metadata such as
 the key, the source schema, the embedder and its dimension.
 
+A version can also hold only what changed since the one before it: the new rows
+and the keys they concern. Its manifest entry then lists the folders that make
+up the table, and on reading a row counts only if no later folder names its
+key. Only keys are compared for that, so a small change costs little to write
+and to read. After MAX_CHANGES such versions the next one is written whole.
+
 Old versions stay on disk until a user removes them; this module never
 deletes what it did not create in the same call.
 """
@@ -17,7 +23,8 @@ import hashlib
 import json
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +37,10 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), True),
         T.StructField("data_path", T.StringType(), True),
         T.StructField("meta", T.StringType(), True),
+        T.StructField("changes", T.ArrayType(T.StringType()), True),
     ]
 )
+MAX_CHANGES = 12
 
 
 def source_hash(table: DataFrame) -> str:
@@ -52,6 +61,7 @@ class Version:
     version: int
     data_path: str
     meta: dict
+    changes: list[str] = field(default_factory=list)  # folders of changes, oldest first
 
 
 class VersionedTable:
@@ -71,7 +81,7 @@ class VersionedTable:
         if not rows:
             return None
         r = rows[0]
-        return Version(int(r["version"]), r["data_path"], json.loads(r["meta"] or "{}"))
+        return Version(int(r["version"]), r["data_path"], json.loads(r["meta"] or "{}"), list(r["changes"] or []))
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -80,7 +90,42 @@ class VersionedTable:
         v = version or self.current()
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.format(self.fmt).load(v.data_path)
+        rows = self.spark.read.format(self.fmt).load(v.data_path)
+        if not v.changes:
+            return rows
+        key = v.meta["key"]
+        parts = [rows, *(self.spark.read.format(self.fmt).schema(rows.schema).load(f"{path}/rows") for path in v.changes)]
+        named = [self.spark.read.format(self.fmt).schema(rows.select(key).schema).load(f"{path}/keys") for path in v.changes]
+        later = reduce(DataFrame.unionByName, (keys.withColumn("_last", F.lit(i)) for i, keys in enumerate(named, 1)))
+        every = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)))
+        # A row of the last folder that names its key passes; so do keys that none names.
+        hidden = later.groupBy(key).agg(F.max("_last").alias("_last")).withColumnRenamed(key, "_key")
+        return every.join(hidden, (F.col(key) == F.col("_key")) & (F.col("_part") < F.col("_last")), "left_anti").drop("_part")
+
+    def commit_changes(self, rows: DataFrame, keys: DataFrame, meta: dict, validate: Callable[[DataFrame], None] | None = None) -> Version:
+        """Commit a version that differs from the current one in the given
+        ``keys`` only: ``rows`` replace theirs, and keys without a row leave the
+        table. ``meta["key"]`` names the key column, which must not be NULL."""
+        current, key = self.current(), meta["key"]
+        columns = self.spark.read.format(self.fmt).load(current.data_path).columns
+        number = current.version + 1
+        path = f"{self.root}/v={number:012d}"
+        rows.select(*columns).write.format(self.fmt).mode("overwrite").save(f"{path}/rows")
+        keys.select(key).distinct().write.format(self.fmt).mode("overwrite").save(f"{path}/keys")
+        if validate is not None:
+            validate(self.spark.read.format(self.fmt).load(f"{path}/rows"))
+        unchanged = self.spark.read.format(self.fmt).load(f"{path}/keys").isEmpty()
+        version = Version(number, current.data_path, {**meta}, current.changes + ([] if unchanged else [path]))
+        if len(version.changes) > MAX_CHANGES:
+            return self.commit(self.read(version), meta, version=number + 1)
+        return self._switch(version)
+
+    def _switch(self, version: Version) -> Version:
+        entry = self.spark.createDataFrame(
+            [(version.version, version.data_path, json.dumps(version.meta, sort_keys=True), version.changes)], MANIFEST_SCHEMA
+        )
+        entry.coalesce(1).write.mode("overwrite").json(f"{self.manifest_path}/v={version.version:012d}")
+        return version
 
     def commit(
         self,
@@ -103,8 +148,4 @@ class VersionedTable:
         df.write.format(self.fmt).mode("overwrite").save(data_path)
         if validate is not None:
             validate(self.spark.read.format(self.fmt).load(data_path))
-        entry = self.spark.createDataFrame(
-            [(int(version), data_path, json.dumps(meta, sort_keys=True))], MANIFEST_SCHEMA
-        )
-        entry.coalesce(1).write.mode("overwrite").json(f"{self.manifest_path}/v={version:012d}")
-        return Version(int(version), data_path, meta)
+        return self._switch(Version(int(version), data_path, meta))
