@@ -338,14 +338,21 @@ def text_components(texts: DataFrame) -> DataFrame:
     led = rare.join(leaders, "shingle").where("set_key != b").groupBy(F.col("set_key").alias("a")).agg(F.min("b").alias("b"))
     links = tables.stored(linked(led, texts), "links")
     signed = signatures(texts)
-    every = False
+    found, groups, every = components(links), None, False
     while True:
-        groups = tables.stored(open_groups(rare, components(links)).join(signed, "set_key"), "open-groups")
-        more = tables.stored(linked(candidates(groups, every), texts), "links")
-        links = links.unionByName(more)
+        if not every:
+            groups = tables.stored(open_groups(rare, found).join(signed, "set_key"), "open-groups")
+        pairs = tables.stored(candidates(groups, every), "pairs")
+        if pairs.isEmpty():
+            return found
+        more = tables.stored(linked(pairs, texts), "links")
+        new = not more.isEmpty()
+        if new:
+            links = links.unionByName(more)
+            found = components(links)
         if every:
-            return components(links)
-        every = more.isEmpty()
+            return found
+        every = not new
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
