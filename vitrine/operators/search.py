@@ -121,6 +121,12 @@ def _cell_scorer(k: int, exclude_self: bool, decimals: int | None, key_type: pa.
             scores = (qmat[start:stop] @ mat.T) / np.sqrt(query_ss[start:stop, None] * item_ss[None, :])
             if decimals is not None:
                 scores = np.round(scores, decimals)
+            if "excluded" in queries.column_names:
+                lists = queries["excluded"].combine_chunks().take(pa.array(live[start:stop], type=pa.int64()))
+                rows, barred = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+                at = np.minimum(np.searchsorted(item_keys, barred), len(item_keys) - 1)
+                hit = item_keys[at] == barred
+                scores[rows[hit], at[hit]] = -np.inf
             if exclude_self:
                 own = qkeys.slice(start, stop - start).to_numpy(zero_copy_only=False)
                 scores[own[:, None] == item_keys[None, :]] = -np.inf
@@ -148,16 +154,20 @@ def nearest(
     query_block_rows: int = 2048,
     item_block_rows: int = 16384,
     rank_col: str = "rank",
+    excluded: str | None = None,
 ) -> DataFrame:
     """Top ``k`` items per query by cosine.
 
+    ``excluded`` names a column with the item keys that a query must not get, an
+    array of bigint that is never NULL.
     Returns ``query_key, rank (int), item_key, score (double)``. Pass stored
     (or checkpointed) inputs: each side is counted once to size the blocks.
     ``decimals`` rounds scores before ordering, which makes ties between
     identical float vectors deterministic; integer-valued vectors need none.
     """
     spark = queries.sparkSession
-    q = queries.select(F.col(query_key).alias("qk"), F.col(query_vector).alias("qv")).where(F.col("qv").isNotNull())
+    barred = [F.col(excluded).alias("excluded")] if excluded else []
+    q = queries.select(F.col(query_key).alias("qk"), F.col(query_vector).alias("qv"), *barred).where(F.col("qv").isNotNull())
     i = items.select(F.col(item_key).cast("bigint").alias("ik"), F.col(item_vector).alias("iv")).where(F.col("iv").isNotNull())
     n_queries, n_items = q.count(), i.count()
     key_type = q.schema["qk"].dataType

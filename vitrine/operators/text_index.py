@@ -97,18 +97,18 @@ def _write_changes(source: DataFrame, stored: DataFrame, table: VersionedTable,
 
 
 def refresh(source: DataFrame, root: str, key: str = "product_id", text_col: str = SEARCH_TEXT_COLUMN,
-            embedder=None) -> IndexResult:
+            embedder=None, extra_meta: dict | None = None) -> IndexResult:
     """Build when no index exists, rebuild when the source schema, key or
     embedder changed, otherwise sync."""
     embedder = embedder or HashingEmbedder()
     current = VersionedTable(source.sparkSession, root).current()
     if current is None:
-        return build(source, root, key, text_col, embedder, action="build")
+        return build(source, root, key, text_col, embedder, action="build", extra_meta=extra_meta)
     wanted = _meta(source, key, text_col, embedder, "")
     same = all(current.meta.get(f) == wanted[f] for f in ("key", "text_column", "source_schema", "embedder", "dimension"))
     if not same:
-        return build(source, root, key, text_col, embedder, action="rebuild")
-    return sync(source, root, key, text_col, embedder)
+        return build(source, root, key, text_col, embedder, action="rebuild", extra_meta=extra_meta)
+    return sync(source, root, key, text_col, embedder, extra_meta)
 
 
 def sync_keys(source: DataFrame, touched: DataFrame, root: str, key: str = "product_id",
