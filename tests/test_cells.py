@@ -99,3 +99,14 @@ def test_recall_is_measured_on_all_queries(spark, monkeypatch):
     centroids = spark.createDataFrame([(0, [0.6, 0.8])], "cell int, embeddings array<double>")
     assert jobs._measured_recall(queries, members, centroids, "question") == 1.0
     assert asked == [501]
+
+
+def test_a_search_never_compares_with_all_products(spark, small_dir, monkeypatch):
+    def exact(*args, **options):
+        raise AssertionError("exact search")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "nearest", exact)
+        assert jobs.search_approximate(spark, small_dir).count() > 0
+        assert jobs.similar_products_approximate(spark, small_dir).count() > 0
+    assert jobs.approximate_search_recall(spark, small_dir).count() == 2
