@@ -1,8 +1,8 @@
 """Document fingerprints: threshold-scaled sketches.
 
 A sketch keeps every shingle hash below a fixed fraction of the hash range. So
-its size follows the text's, sketches of parts merge by union, and the share of
-a small text found in a large one can be estimated from their sketches alone.
+its size follows the text's, sketches merge, and the share of a small text found
+in a large one can be estimated from their sketches alone.
 """
 
 from __future__ import annotations
@@ -17,6 +17,17 @@ FRACTION = 8  # one hash in so many is kept
 LOWEST = -(2**31)
 
 
+def kept(hashes: Column) -> Column:
+    """The hashes below the threshold, or the lowest if there is none."""
+    low = F.filter(hashes, lambda h: h < LOWEST + 2**32 // FRACTION)
+    return F.when(F.size(low) > 0, low).otherwise(F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull()))
+
+
+def merge(a: Column, b: Column) -> Column:
+    """The sketch of all shingles of two texts, from their sketches."""
+    return F.array_sort(kept(F.array_union(a, b)))
+
+
 def sketch(text: Column) -> Column:
     """The kept 32-bit hashes of a text's word shingles, ascending. A text with
     fewer words than a shingle has one of all its words. If no hash is below
@@ -28,14 +39,10 @@ def sketch(text: Column) -> Column:
         hashes = F.transform(starts, lambda i: F.hash(F.slice(own, i, SHINGLE_WORDS)))
         return F.when(F.size(own) > 0, hashes).otherwise(F.array().cast("array<int>"))
 
-    def keep(hashes: Column) -> Column:
-        low = F.filter(hashes, lambda h: h < LOWEST + 2**32 // FRACTION)
-        return F.when(F.size(low) > 0, low).otherwise(F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull()))
-
     # transform() over a one-element array computes its argument once, however
     # often the function refers to it.
     hashes = F.transform(F.array(words), shingle_hashes)
-    return F.array_sort(F.array_distinct(F.transform(hashes, keep)[0]))
+    return F.array_sort(F.array_distinct(F.transform(hashes, kept)[0]))
 
 
 def fingerprint(hashes: Column) -> Column:

@@ -24,8 +24,9 @@ from vitrine.llm import tables
 KINDS = ("email", "ip", "card", "phone", "url", "account")
 BASE_KINDS = KINDS[:4]
 CUES = {
-    "token": "secret", "secret": "secret", "api_key": "secret", "apikey": "secret", "access_key": "secret",
-    "password": "password", "passwd": "password", "account": "account", "iban": "iban",
+    "token": "secret", "secret": "secret", "api key": "secret", "access key": "secret", "secret key": "secret",
+    "private key": "secret", "bearer": "bearer", "password": "password", "passwd": "password", "pwd": "password",
+    "account": "account", "iban": "iban",
 }
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,12 +40,16 @@ _ADDRESS = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?(?:[/?#][^\
 _LINK = r"(?:[ _-]?(?:number|no|nr|id)\b\.?)?[\"']?(?:\s{0,3}[:=]\s{0,3}|\s{1,3}(?:is\s{1,3})?)[\"']?"
 _ACCOUNT = re.compile(_LINK + r"([0-9](?:[ -]?[0-9]){5,17})(?!-?\w)", re.IGNORECASE)
 _IBAN = re.compile(_LINK + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30})", re.IGNORECASE | re.ASCII)
-_PASSWORD = re.compile(r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}(?:\"([^\"\n]{1,128})\"|'([^'\n]{1,128})'|[\"']?([^\s\"']+))")
+# A plain word is a password only where nothing else follows: "password: required field"
+# holds none.
+_MIXED = r"(?=[A-Za-z]*(?:[^A-Za-z\s\"'.,;:!?)]|[.,;:!?)]+[^\s\"'.,;:!?)]))[^\s\"']+"
+_PASSWORD = re.compile(r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}(?:\"([^\"\n]{1,1024})\"|'([^'\n]{1,1024})'|[\"']?(" + _MIXED + r"|[A-Za-z]+(?=[\"',;.!?)]*[ \t]*(?:[\r\n]|$))))")
 # Without a colon the next word is mostly prose, so it must hold a digit.
 _NEXT_PASSWORD = re.compile(r"[ \t]{1,3}(?:is[ \t]{1,3})?[\"']?(?=[^\s\"'0-9]*[0-9])([^\s\"']{6,})")
 _SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?((?=[_+/-]*[A-Za-z0-9])[A-Za-z0-9_+/-]{16,}|(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{6,})")
 _NEXT_SECRET = re.compile(r"\s{1,3}(?:is\s{1,3})?[\"']?(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])([A-Za-z0-9_+/-]{16,})")
-_OWN_FORMS = {"account": (_ACCOUNT,), "password": (_PASSWORD, _NEXT_PASSWORD)}
+_BEARER = re.compile(r"[ \t]{1,3}(?=[A-Za-z._~+/-]*[0-9])([A-Za-z0-9._~+/-]{11,}[A-Za-z0-9_~+/-]=*)")
+_OWN_FORMS = {"bearer": (_BEARER,), "account": (_ACCOUNT,), "password": (_PASSWORD, _NEXT_PASSWORD)}
 
 # Characters of an IBAN by country.
 IBAN_SIZES = {
@@ -60,13 +65,22 @@ IBAN_SIZES = {
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
 
+def spellings(cue: str) -> set[str]:
+    """A cue as it stands in prose, settings and code: "api key", "API_KEY",
+    "Api-Key", "apiKey" and the like."""
+    words = cue.split()
+    shapes = (words, [w.capitalize() for w in words], [w.upper() for w in words], [words[0], *(w.capitalize() for w in words[1:])],
+              [words[0].capitalize(), *words[1:]], [words[0].upper(), *words[1:]], [words[0].upper(), *(w.capitalize() for w in words[1:])])
+    return {mark.join(shape) for shape in shapes for mark in ("", " ", "_", "-")}
+
+
 @lru_cache(maxsize=1)
 def anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for word, kind in [("@", "at"), ("+", "plus"), ("://", "scheme"), *((d, "digit") for d in "0123456789")]:
         found.add_word(word, (kind, len(word)))
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
+        for form in spellings(cue):
             found.add_word(form, (CUES[cue], len(form)))
     found.make_automaton()
     return found
