@@ -65,13 +65,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document with its ids and ``start``, the number of ids of
-    all documents before it. The sums before each file come from one small row
-    per file; the ids are read in parallel by stripe."""
+    all documents before it. The sums before each file are one small row per file,
+    sent to all tasks, so the ids are read in parallel by stripe and stay there."""
     files = spark.read.schema(FILE_SCHEMA).orc(path)
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("base"))
-    return files.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "token_ids")
+    return files.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "token_ids")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id, n_tokens, token_ids`` of some documents. Stripes and row groups
+    whose ranges or Bloom filters rule out all of ``doc_ids`` are not read."""
+    return spark.read.schema(FILE_SCHEMA).orc(path).where(F.col("doc_id").isin(doc_ids)).select("doc_id", "n_tokens", "token_ids")
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:
