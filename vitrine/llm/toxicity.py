@@ -8,6 +8,8 @@ A plain dictionary hardly sees single words, because a match costs about as
 many bytes as it saves. So each letter position is written as an 8-byte code
 of the letters from there on: a word known to a dictionary then saves many
 bytes, and all else is incompressible and costs the same with either.
+There is a pair of dictionaries for short codes, which find words anywhere, and
+one for long codes, which tell apart words that only begin alike.
 """
 
 from __future__ import annotations
@@ -25,11 +27,10 @@ from pyspark.sql import functions as F
 from vitrine.llm import tables
 from vitrine.llm.words import flat_bytes, mix, slices
 
-LETTERS = 5  # letters in a code
+SHORT, LONG = 5, 8  # letters in a code
 WINDOW = 128  # positions in a window
 DICTIONARY_BYTES = 48_000
-SAMPLE_ROWS = 3000  # labelled texts taken per class
-SAMPLE_CHARS = 6000  # of a sampled text, from a place that depends on its id
+SAMPLE_ROWS = 1500  # labelled texts taken per class
 THRESHOLD = 0.7
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -37,45 +38,47 @@ _LOWER[65:91] += np.uint64(32)
 _LOWER[[9, 10, 11, 12, 13]] = 32
 
 
-def letter_codes(data: np.ndarray) -> np.ndarray:
-    """The code of the LETTERS bytes from each position on, in lower case."""
-    lower = np.concatenate((_LOWER[data], np.full(LETTERS - 1, 32, np.uint64)))
+def letter_codes(data: np.ndarray, letters: int) -> np.ndarray:
+    """The code of the ``letters`` bytes from each position on, in lower case."""
+    lower = np.concatenate((_LOWER[data], np.full(letters - 1, 32, np.uint64)))
     packed = np.zeros(len(data), np.uint64)
-    for k in range(LETTERS):
+    for k in range(letters):
         packed = (packed << np.uint64(8)) | lower[k : k + len(data)]
     return mix(packed + np.uint64(1))
 
 
+def distances(data: np.ndarray, bounds: np.ndarray, letters: int, toxic: bytes, ordinary: bytes) -> np.ndarray:
+    """Per text, the bytes that the toxic dictionary saves over the ordinary one:
+    summed over the windows where it saves any, in the best window, and in a
+    hundred windows on average."""
+    by_toxic, by_ordinary = _compressor(toxic), _compressor(ordinary)
+    raw = memoryview(letter_codes(data, letters)).cast("B")
+    out = np.zeros((len(bounds) - 1, 3))
+    for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        saved = [0]
+        for at in range(a, b, WINDOW):
+            window = raw[8 * at : 8 * min(b, at + WINDOW)]
+            saved.append(max(0, len(by_ordinary.compress(window)) - len(by_toxic.compress(window))))
+        out[i] = sum(saved), max(saved), 100 * sum(saved) / max(1, len(saved) - 1)
+    return out
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    toxic: bytes
-    ordinary: bytes
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
-
-    def distances(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per text, the bytes that the toxic dictionary saves over the ordinary
-        one: summed over the windows where it saves any, and in the best window."""
-        by_toxic, by_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        raw = memoryview(codes).cast("B")
-        out = np.zeros((len(bounds) - 1, 2))
-        for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            total = best = 0
-            for at in range(a, b, WINDOW):
-                window = raw[8 * at : 8 * min(b, at + WINDOW)]
-                saved = len(by_ordinary.compress(window)) - len(by_toxic.compress(window))
-                if saved > 0:
-                    total += saved
-                    best = max(best, saved)
-            out[i] = total, best
-        return out
+    dictionaries: tuple[tuple[int, bytes, bytes], ...]  # letters in a code, toxic, ordinary
+    weights: tuple[float, ...] = ()
+
+    def features(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        found = [np.log1p(distances(data, bounds, *pair)) for pair in self.dictionaries]
+        return np.column_stack((np.ones(len(bounds) - 1), *found))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for each text; null counts as empty."""
         data, bounds = flat_bytes(texts)
-        found = [np.zeros((0, 2))]
+        found = [np.zeros((0, len(self.weights)))]
         for first, last in slices(bounds):
-            found.append(self.distances(letter_codes(data[bounds[first] : bounds[last]]), bounds[first : last + 1] - bounds[first]))
-        return _logistic(_features(np.concatenate(found)) @ np.array(self.weights))
+            found.append(self.features(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]))
+        return _logistic(np.concatenate(found) @ np.array(self.weights))
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -84,31 +87,34 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=1, dict_data=own, write_content_size=False, write_dict_id=False)
 
 
-def _features(distances: np.ndarray) -> np.ndarray:
-    return np.column_stack((np.ones(len(distances)), np.log1p(distances)))
-
-
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def class_dictionary(own: list[np.ndarray], other: list[np.ndarray], size: int = DICTIONARY_BYTES) -> bytes:
+def class_dictionary(own: list[np.ndarray], other: list[np.ndarray], by_place: bool, size: int = DICTIONARY_BYTES) -> bytes:
     """The most frequent runs of codes that are typical of one class: each code
     stands in at least three of the class's texts, so that rare words count too, and
-    20 times as often as in the other's."""
+    20 times as often as in the other's. That is counted by text or, with
+    ``by_place``, by all places, so a code may stand in many texts of both."""
     counts = []
     for texts in (own, other):
-        codes, n = np.unique(np.concatenate([np.unique(t) for t in texts] or [np.zeros(0, np.uint64)]), return_counts=True)
-        counts.append((codes, n / max(1, len(texts))))
-    (codes, share), (others, other_share) = counts
+        codes, n = np.unique(np.concatenate([*(np.unique(t) for t in texts), np.zeros(0, np.uint64)]), return_counts=True)
+        share = n / max(1, len(texts))
+        if by_place:
+            places = np.concatenate([*texts, np.zeros(0, np.uint64)])
+            share = np.unique(places, return_counts=True)[1] / max(1, len(places))
+        counts.append((codes, n, share))
+    (codes, n, share), (others, _, other_share) = counts
     elsewhere = np.zeros(len(codes))
     if len(others):
         at = np.minimum(np.searchsorted(others, codes), len(others) - 1)
         elsewhere = np.where(others[at] == codes, other_share[at], 0)
-    typical = codes[(share * len(own) >= 3) & (share >= 20 * elsewhere)]
+    typical = codes[(n >= 3) & (share >= 20 * elsewhere)]
+    if not len(typical):
+        return bytes(8)
     runs: Counter[bytes] = Counter()
     for text in own:
-        inside = np.concatenate(([False], np.isin(text, typical), [False]))
+        inside = np.concatenate(([False], typical[np.minimum(np.searchsorted(typical, text), len(typical) - 1)] == text, [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         runs.update({text[a : min(b, a + 16)].tobytes() for a, b in zip(edges[::2], edges[1::2])})
     chosen, total = [], 0
@@ -129,22 +135,21 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """
     distinct = {}
     for text, mark in zip(texts, toxic):
-        own = letter_codes(np.frombuffer(text.encode(), np.uint8))
-        distinct.setdefault(np.unique(own)[:3].tobytes(), (own, mark))
-    codes = [c for c, _ in distinct.values()]
-    label = np.array([m for _, m in distinct.values()], dtype=bool)
-    fit = np.arange(len(codes)) % 3 != 0
-    model = ToxicityModel(
-        class_dictionary([c for c, t, f in zip(codes, label, fit) if t and f], [c for c, t, f in zip(codes, label, fit) if not t and f]),
-        class_dictionary([c for c, t, f in zip(codes, label, fit) if not t and f], [c for c, t, f in zip(codes, label, fit) if t and f]),
-    )
-    held = [c for c, f in zip(codes, fit) if not f]
-    x = _features(model.distances(np.concatenate([*held, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, held)])))
-    y, w = label[~fit].astype(float), np.zeros(3)
+        data = np.frombuffer(text.encode(), np.uint8)
+        distinct.setdefault(np.unique(letter_codes(data, SHORT))[:3].tobytes(), (data, bool(mark)))
+    known = list(distinct.values())
+    fit, held = [k for i, k in enumerate(known) if i % 3], known[::3]
+    pairs = []
+    for letters in (SHORT, LONG):
+        rude, plain = ([letter_codes(data, letters) for data, mark in fit if mark == wanted] for wanted in (True, False))
+        pairs.append((letters, class_dictionary(rude, plain, letters == LONG), class_dictionary(plain, rude, letters == LONG)))
+    model = ToxicityModel(tuple(pairs))
+    x = model.features(np.concatenate([*(data for data, _ in held), np.zeros(0, np.uint8)]), np.cumsum([0, *(len(data) for data, _ in held)]))
+    y, w = np.array([mark for _, mark in held], float), np.zeros(x.shape[1])
     for _ in range(50):  # Newton steps of a ridge-regularised logistic regression
         p = _logistic(x @ w)
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(3), x.T @ (p - y) + 0.05 * w)
-    return ToxicityModel(model.toxic, model.ordinary, tuple(w))
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(len(w)), x.T @ (p - y) + 0.05 * w)
+    return ToxicityModel(model.dictionaries, tuple(w))
 
 
 def in_training_part(doc_id: str = "doc_id") -> F.Column:
@@ -154,14 +159,12 @@ def in_training_part(doc_id: str = "doc_id") -> F.Column:
 
 def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on at most SAMPLE_ROWS texts of each class, those with the lowest
-    hashes of their ids, and at most SAMPLE_CHARS of each."""
+    hashes of their ids. Their whole texts are used."""
     marked = labels.where(in_training_part()).select("doc_id", "toxic").distinct()
     by_class = [marked.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS) for c in (0, 1)]
     chosen = by_class[0].unionByName(by_class[1])
-    room = F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)
-    part = F.substring("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(SAMPLE_CHARS))
     rows = docs.where(F.length("text") > 0).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = rows.select("doc_id", part.alias("text"), "toxic").toPandas().sort_values(["doc_id", "text"]).drop_duplicates("text")
+    sample = rows.toPandas().sort_values(["doc_id", "text"]).drop_duplicates("text")
     return train(sample["text"].tolist(), sample["toxic"].tolist())
 
 
