@@ -3,6 +3,9 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
+import pytest
+
 from tests.conftest import spark
 from vitrine.llm import similarity
 
@@ -35,6 +38,21 @@ def test_a_large_group_of_near_misses_equals_brute_force(spark, monkeypatch):
     assert found == want and 3 < len(set(want.values())) < 400
 
 
+@pytest.mark.parametrize("words", range(8))
+def test_a_short_text_that_comes_alone(words):
+    [found] = similarity.shingle_sets(pa.array([" ".join("abcdefgh"[:words])]))
+    assert len(found) == (max(words - 4, 1) if words else 0)
+
+
+def test_long_regular_words_stay_apart(spark):
+    """Words of 2048 letters in two mirrored patterns, made up for the test."""
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    docs = spark.createDataFrame([(1, one), (2, other), (3, f"{one} {other}"), (4, f"{other} {one}"), (5, one.upper())], "doc_id long, text string")
+    assert {tuple(r) for r in similarity.similar_documents(docs).collect()} == {(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 1, 4), (5, 1, 1)}
+
+
 def test_one_row_of_each_group_stays(spark):
     one, other = " ".join(map(str, range(40))), " ".join(map(str, range(100, 140)))
     rows = [(None, one, 0), (5, one, 1), (5, one, 2), (5, other, 3), (None, "alone here", 4), (None, None, 5), (7, "", 6), (7, other + " end", 7), (None, "alone here", 8)]

@@ -50,7 +50,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         starts, ends = word_ranges(part, inner)
         words = hash_ranges(part, starts, ends)
         rolled = np.zeros(len(words), np.uint64)
-        for k in range(SHINGLE_WORDS):
+        for k in range(min(SHINGLE_WORDS, len(words))):
             rolled[: len(words) - k] += words[k:] * np.uint64(2 * k + 3)
             rolled = mix(rolled)
         at = np.searchsorted(starts, inner)

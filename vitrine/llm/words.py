@@ -16,23 +16,10 @@ import pyarrow as pa
 # Texts are hashed in slices of about this many bytes, to keep the 64-bit
 # arrays small; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
+LONG_RANGE = 256  # bytes; longer ones are hashed one by one
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-# A fixed random value per byte, and an odd base with its inverse modulo 2**64.
-_BYTE_VALUES = np.random.default_rng(20240610).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
-_powers: dict[int, np.ndarray] = {}
-
-
-def _powers_of(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,11 +50,31 @@ def slices(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, equal for equal bytes wherever they stand."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
-    values = (sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data) + 1)[starts]
-    return mix(values + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    """A 64-bit hash of each byte range, equal for equal bytes wherever they stand.
+
+    Eight bytes at a time are spread over all bits and summed, each eight with a
+    value for their place, so that no regular pattern of letters makes two
+    ranges collide."""
+    sizes = ends - starts
+    sums = mix(sizes.astype(np.uint64) + np.uint64(0xD6E8FEB86659FD93))
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+    short = np.flatnonzero((sizes > 0) & (sizes <= LONG_RANGE))
+    place = 0
+    while len(short):
+        sums[short] += _spread(eights[starts[short] + place], sizes[short] - place, place)
+        place += 8
+        short = short[sizes[short] > place]
+    for i in np.flatnonzero(sizes > LONG_RANGE).tolist():
+        places = np.arange(0, sizes[i], 8)
+        sums[i : i + 1] += _spread(eights[starts[i] + places], sizes[i] - places, places).sum()
+    return mix(sums)
+
+
+def _spread(eights: np.ndarray, left: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+    """Hashes of up to eight bytes each; only the first ``left`` ones count."""
+    unused = (8 * (8 - np.minimum(left, 8))).astype(np.uint64)
+    own = mix((eights << unused) + np.uint64(0x9E3779B97F4A7C15))
+    return mix(own + np.asarray(places, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
 def word_ranges(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
