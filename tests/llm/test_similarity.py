@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import spark
 from vitrine.llm import similarity
@@ -38,6 +39,21 @@ def test_a_large_group_of_near_misses_equals_brute_force(spark, monkeypatch):
     assert found == want and 3 < len(set(want.values())) < 400
 
 
+def test_no_link_is_lost_to_signatures(spark):
+    """Pairs of texts that just reach the threshold, compared as candidates."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(60):
+        words = [f"v{rng.randrange(10**9)}" for _ in range(60)]
+        changed = words[:20] + ["x"] + words[21:]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed)), (1000 + 2 * i, " ".join(words)), (1001 + 2 * i, " ".join([*changed, "y"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = similarity.tables.stored(similarity.linkable_texts(docs, similarity.document_sets(docs)), "texts")
+    groups = similarity.rare_shingles(texts).withColumn("component", F.col("set_key")).join(similarity.signatures(texts), "set_key")
+    pairs = similarity.candidates(groups, True)
+    assert similarity.linked(pairs, texts).count() == 180
+
+
 @pytest.mark.parametrize("words", range(8))
 def test_a_short_text_that_comes_alone(words):
     [found] = similarity.shingle_sets(pa.array([" ".join("abcdefgh"[:words])]))

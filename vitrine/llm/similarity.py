@@ -257,7 +257,8 @@ def candidates(groups: DataFrame, every: bool) -> DataFrame:
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shingle")
         own = {c: rows[c].to_numpy() for c in ("shingle", "set_key", "n", "rest", "component", "alone", "block")}
-        own["signature"] = rows["signature"].combine_chunks().flatten().to_numpy().reshape(len(rows), SIGNATURE_WORDS)
+        # Unsigned, as NumPy counts the bits of a negative number's absolute value.
+        own["signature"] = rows["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), SIGNATURE_WORDS)
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
         edges = np.append(np.unique(own["shingle"], return_index=True)[1], len(rows))
         out = []
