@@ -54,6 +54,11 @@ def test_equals_plain_counts(spark, rows):
     assert found(spark, rows) == plain_collocations(rows)
 
 
+def test_words_that_are_names_of_languages(spark):
+    rows = [("es de es en la casa de es", "de"), ("de es en la casa en de es", "es"), ("en es de und en", "en"), ("und de en und es", None)] * 12
+    assert found(spark, rows) == plain_collocations(rows)
+
+
 def test_small_memory_changes_nothing(rows):
     """Leaves burst and subtrees are given away all the time, and the sums stay."""
     import pyarrow as pa

@@ -208,7 +208,8 @@ def word_ids(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[np.ndarray, np.
         if not len(starts):
             continue
         text = np.searchsorted(inner, starts, side="right") - 1
-        ids = np.maximum(mix(hash_ranges(part, starts, ends) ^ spoken[first + text]), np.uint64(1))
+        # A word may itself be the name of a language, so the two are not interchangeable.
+        ids = np.maximum(mix(hash_ranges(part, starts, ends) + mix(spoken[first + text])), np.uint64(1))
         pieces = np.cumsum(_ENDS[part])[starts] + text
 
         def name(places: np.ndarray, part=part, starts=starts, ends=ends, text=text, first=first) -> tuple[list[str], list[bytes]]:
