@@ -1,6 +1,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from vitrine.operators import cells as cell_index
+from vitrine.operators import search
 from vitrine.plans import cells as jobs
 from vitrine.plans import vectors as vector_jobs
 
@@ -110,3 +112,30 @@ def test_a_search_never_compares_with_all_products(spark, small_dir, monkeypatch
         assert jobs.search_approximate(spark, small_dir).count() > 0
         assert jobs.similar_products_approximate(spark, small_dir).count() > 0
     assert jobs.approximate_search_recall(spark, small_dir).count() == 2
+
+
+def test_steps_of_kmeans_shuffle_no_vectors(spark):
+    """Two far directions, with as many cells; sums come from where the vectors are."""
+    rows = spark.range(0, 400, 1, 7).selectExpr("id as product_id", "array(if(id % 2 = 0, 1D, 0D), if(id % 2 = 0, 0D, 1D), id / 4000) embeddings")
+    units = cell_index.unit_vectors(rows)
+    ends = np.array([[1.0, 0, 0], [0, 1.0, 0]])
+    found = {r.cell: (r.moved, r.total.toArray()) for r in cell_index._cell_sums(units, ends, ends[::-1], "embeddings")}
+    vectors = {r.product_id: np.array(r.embeddings) for r in units.collect()}
+    for cell in (0, 1):
+        moved, total = found[cell]
+        assert moved == 200 and np.allclose(total, sum(v for i, v in vectors.items() if i % 2 == cell))
+    cells = {r.product_id: r.cell for r in cell_index.spherical_kmeans(rows, 2).assignments.collect()}
+    assert len(cells) == 400 and len({(i % 2, c) for i, c in cells.items()}) == 2
+
+
+def test_items_are_copied_for_queries_of_their_own_group_only(spark):
+    """One group is asked by many, the others by few."""
+    items = spark.range(60).selectExpr("id as product_id", "array(1D, cast(id as double)) embeddings", "cast(id % 3 as int) cell")
+    queries = spark.range(500).selectExpr("id as query_id", "array(1D, id / 10) embeddings", "if(id < 480, 0, cast(id % 3 as int)) cell")
+    found = search.nearest_in_groups(queries, items, 2, query_key="query_id", query_block_rows=50, item_block_rows=7)
+    got = {(r.query_id, r.rank): r.product_id for r in found.collect()}
+    for query in (3, 111, 479, 481, 482, 499):
+        group = 0 if query < 480 else query % 3
+        cosine = {i: (1 + i * query / 10) / np.hypot(1, i) for i in range(60) if i % 3 == group}
+        assert [got[query, 1], got[query, 2]] == sorted(cosine, key=cosine.get, reverse=True)[:2]
+    assert len(got) == 1000
