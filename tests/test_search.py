@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for
 from vitrine.functions.embedding import HashingEmbedder
-from vitrine.operators.search import top_k_rows
+from vitrine.operators.search import nearest, top_k_rows
 from vitrine.plans import search as jobs
 
 
@@ -189,3 +189,12 @@ def test_a_replaced_catalog_file_is_indexed_anew(spark, small_dir, tmp_path):
     few = current_text_index(spark, str(tmp_path)).count()
     pq.write_table(table, tmp_path / "catalog_raw.parquet")
     assert current_text_index(spark, str(tmp_path)).count() > few
+
+
+def test_whole_numbers_beyond_single_precision_keep_exact_scores(spark):
+    """The products differ by one in 2**26, which single precision can't tell."""
+    items = spark.createDataFrame([(1, [8192.0, 0.0]), (2, [8192.0, 1.0])], "product_id long, embeddings array<float>")
+    queries = spark.createDataFrame([("q", [8192.0, 1.0])], "question string, embeddings array<float>")
+    rows = nearest(queries, items, 2).orderBy("rank").collect()
+    assert [r.product_id for r in rows] == [2, 1]
+    assert rows[0].score == 1.0 and abs(rows[1].score - 8192 / (8192**2 + 1) ** 0.5) < 1e-15
