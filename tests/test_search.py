@@ -198,3 +198,36 @@ def test_whole_numbers_beyond_single_precision_keep_exact_scores(spark):
     rows = nearest(queries, items, 2).orderBy("rank").collect()
     assert [r.product_id for r in rows] == [2, 1]
     assert rows[0].score == 1.0 and abs(rows[1].score - 8192 / (8192**2 + 1) ** 0.5) < 1e-15
+
+
+def test_short_queries_get_the_hits_of_the_full_product(spark):
+    rng = np.random.default_rng(3)
+    items = np.zeros((1000, 64), np.float32)
+    for row in items:
+        np.add.at(row, rng.integers(0, 64, 12), rng.choice([-1, 1], 12))
+    items[500:520] = items[0]  # ties
+    asked = np.zeros((30, 64), np.float32)
+    asked[np.arange(30), np.arange(30)] = 1
+    asked[29] = -asked[0]
+    i = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(items)], "product_id long, embeddings array<float>")
+    q = spark.createDataFrame([(str(n), v.tolist()) for n, v in enumerate(asked)], "question string, embeddings array<float>")
+    lengths = np.sqrt((items.astype(float) ** 2).sum(axis=1))
+    want = {}
+    for n, v in enumerate(asked):
+        scores = (items @ v) / np.where(lengths > 0, lengths, np.inf)
+        order = np.lexsort((np.arange(1000), -scores))
+        want[str(n)] = [p for p in order.tolist() if lengths[p] > 0][:5]
+    for block in (16384, 300):
+        got = {}
+        for r in nearest(q, i, 5, item_block_rows=block).orderBy("question", "rank").collect():
+            got.setdefault(r.question, []).append(r.product_id)
+        assert got == want
+
+
+def test_copies_of_text_vectors_hold_only_their_values(spark):
+    from vitrine.operators.search import short_form
+
+    rows = [(1, [0.0, 2.0, 0.0, 0.0, 0.0]), (2, [1.0, 2.0, 0.0, 4.0, 5.0]), (3, [0.0] * 5)]
+    df = spark.createDataFrame(rows, "id int, v array<float>").coalesce(1)
+    got = {r.id: (r.s.width, r.s.places, r.s.kept) for r in df.select("id", short_form(F.col("v"), df.schema["v"].dataType).alias("s")).collect()}
+    assert got == {1: (5, [1], [2.0]), 2: (5, [], [1.0, 2.0, 0.0, 4.0, 5.0]), 3: (5, [], [])}
