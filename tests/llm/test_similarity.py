@@ -54,6 +54,34 @@ def test_no_link_is_lost_to_signatures(spark):
     assert similarity.linked(pairs, texts).count() == 180
 
 
+def test_later_passes_leave_out_texts_without_candidates(spark, monkeypatch):
+    """Pairs that share a third of their shingles stay in one group each but can't
+    link; only the variants of one text are looked at again."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(8):
+        common = [f"c{i}_{k}" for k in range(60)]
+        copied = [[f"{side}{i}_{k}" for k in range(30)] for side in "ab"]
+        rows += [" ".join(common + own) for own in copied] + [" ".join(own) for own in copied] + [" ".join(own + ["end"]) for own in copied]
+    base = [f"w{i}" for i in range(120)]
+    for _ in range(300):
+        changed = set(rng.sample(range(120), rng.randrange(1, 6)))
+        rows.append(" ".join(f"x{rng.randrange(10**9)}" if k in changed else w for k, w in enumerate(base)))
+    passes, compare = [], similarity.candidates
+
+    def noted(groups, every):
+        pairs = similarity.tables.stored(compare(groups, every), "noted-pairs")
+        texts = {r["set_key"] for r in groups.select("set_key").distinct().collect()}
+        passes.append((texts, {x for r in pairs.collect() for x in (r["a"], r["b"])}))
+        return pairs
+
+    monkeypatch.setattr(similarity, "candidates", noted)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    similarity.similar_documents(docs).collect()
+    assert len(passes) > 1 and passes[0][0] > passes[0][1]
+    assert all(texts <= tried for (_, tried), (texts, _) in zip(passes, passes[1:]))
+
+
 @pytest.mark.parametrize("words", range(8))
 def test_a_short_text_that_comes_alone(words):
     [found] = similarity.shingle_sets(pa.array([" ".join("abcdefgh"[:words])]))

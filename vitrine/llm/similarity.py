@@ -33,6 +33,7 @@ BATCH_SHINGLES = 2_000_000  # what a task gathers before it deals them to fragme
 BUCKET_TEXTS = 10_000  # texts that are put together again in one task
 OVERLAP_PARTS = 8  # partial overlaps counted per pair
 SIGNATURE_WORDS = 16  # of 64 bits
+SENT_BYTES = 6  # of a shingle's hash, the highest; enough to tell shingles apart within a pair
 NO_LINK = 2**62
 BLOCK_TEXTS = 1000  # of one shingle that are compared with as many others in a task
 CELL_TEXTS = 20_000  # of rarer shingles that a task works on
@@ -89,6 +90,19 @@ def fragment_of(hashes: np.ndarray, fragments: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
 
 
+def sent(hashes: np.ndarray) -> bytes:
+    """The highest SENT_BYTES of each hash."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - SENT_BYTES :].tobytes()
+
+
+def received(rows: pa.Table, name: str) -> np.ndarray:
+    """Hashes from a column made with :func:`sent`; their lowest bytes are zero."""
+    short = packed(rows, name, np.uint8).reshape(-1, SENT_BYTES)
+    whole = np.zeros((len(short), 8), np.uint8)
+    whole[:, 8 - SENT_BYTES :] = short
+    return whole.view("<u8").ravel()
+
+
 def dealt_shingles(docs: DataFrame, fragments: int) -> DataFrame:
     """The shingles of all texts, dealt to fragments: per fragment and batch of
     texts one row with the texts' keys and sizes, their numbers of shingles
@@ -104,7 +118,7 @@ def dealt_shingles(docs: DataFrame, fragments: int) -> DataFrame:
         edges = np.searchsorted(own, np.arange(fragments + 1))
         for f in np.flatnonzero(np.diff(edges)).tolist():
             who, counts = np.unique(owner[edges[f] : edges[f + 1]], return_counts=True)
-            rows.append((f, keys[who].tobytes(), sizes[who].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), hashes[edges[f] : edges[f + 1]].tobytes()))
+            rows.append((f, keys[who].tobytes(), sizes[who].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), sent(hashes[edges[f] : edges[f + 1]])))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], names=["fragment", "keys", "sizes", "counts", "hashes"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +148,7 @@ def shared_in_fragment(rows: pa.Table, buckets: int) -> pa.Table:
     how many texts hold each (255 stands for more). Texts are dealt to buckets
     by their keys; each bucket gets one row."""
     keys, sizes, counts = packed(rows, "keys", np.int64), packed(rows, "sizes", np.int32), packed(rows, "counts", np.int32)
-    hashes = packed(rows, "hashes", np.uint64)
+    hashes = received(rows, "hashes")
     _, first = np.unique(keys, return_index=True)
     once = np.zeros(len(keys), bool)  # a set that several batches sent counts once
     once[first] = True
@@ -155,7 +169,7 @@ def shared_in_fragment(rows: pa.Table, buckets: int) -> pa.Table:
     for b in np.flatnonzero(np.diff(edges)).tolist():
         own = slice(edges[b], edges[b + 1])
         who, n = np.unique(owner[own], return_counts=True)
-        out.append((b, keys[who].tobytes(), sizes[who].tobytes(), n.astype(np.int32).tobytes(), hashes[own].tobytes(), holders[own].tobytes()))
+        out.append((b, keys[who].tobytes(), sizes[who].tobytes(), n.astype(np.int32).tobytes(), sent(hashes[own]), holders[own].tobytes()))
     columns = list(zip(*out)) or [()] * 6
     return pa.table({c: pa.array(x, pa.binary() if i else pa.int32()) for i, (c, x) in enumerate(zip(("bucket", "keys", "sizes", "counts", "hashes", "holders"), columns))})
 
@@ -169,7 +183,7 @@ def texts_of_bucket(rows: pa.Table) -> pa.Table:
     fit = n_shared * 100 >= n * PERCENT
     owner = np.repeat(text, counts)
     kept = fit[owner]
-    owner, hashes, holders = (np.cumsum(fit) - 1)[owner[kept]], packed(rows, "hashes", np.uint64)[kept], packed(rows, "holders", np.uint8)[kept]
+    owner, hashes, holders = (np.cumsum(fit) - 1)[owner[kept]], received(rows, "hashes")[kept], packed(rows, "holders", np.uint8)[kept]
     order = np.lexsort((hashes, owner))
     owner, hashes, holders = owner[order], hashes[order], holders[order]
     texts = int(fit.sum())
@@ -215,7 +229,7 @@ def signatures(texts: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch.column("hashes")
-            at, flat = hashes.offsets.to_numpy(), hashes.values.to_numpy() & (64 * SIGNATURE_WORDS - 1)
+            at, flat = hashes.offsets.to_numpy(), hashes.values.to_numpy() >> 8 * (8 - SENT_BYTES) & (64 * SIGNATURE_WORDS - 1)
             odd = [np.bincount(flat[a:b], minlength=64 * SIGNATURE_WORDS) & 1 for a, b in zip(at[:-1], at[1:])]
             words = np.packbits(np.array(odd, np.uint8).reshape(len(batch), -1), axis=1).view(np.int64)
             ends = pa.array(np.arange(0, words.size + 1, SIGNATURE_WORDS, dtype=np.int32))
@@ -290,11 +304,13 @@ def candidates(groups: DataFrame, every: bool) -> DataFrame:
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose Jaccard similarity reaches PERCENT. Overlaps are
-    counted for each fragment by itself and summed."""
+    """The stored ``pairs`` (a, b) whose Jaccard similarity reaches PERCENT.
+    Overlaps are counted for each fragment by itself and summed. Only the
+    shingles of texts that stand in a pair are shuffled."""
     left, right = (texts.select(F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"), F.col("parts").alias(f"in_{x}")) for x in "ab")
     partial = F.zip_with("in_a", "in_b", lambda a, b: F.size(F.array_intersect(a, b)))
-    counted = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", F.aggregate(partial, F.lit(0), lambda total, n: total + n).alias("both"))
+    both = pairs.join(left, "a").join(right.join(pairs.select("b"), "b", "left_semi"), "b")
+    counted = both.select("a", "b", "n_a", "n_b", F.aggregate(partial, F.lit(0), lambda total, n: total + n).alias("both"))
     return counted.where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * PERCENT).select("a", "b")
 
 
@@ -333,16 +349,17 @@ def text_components(texts: DataFrame) -> DataFrame:
     of groups that still hold several components are compared with each other,
     and for each the closest that may link is tried, until that links no more.
     What is left then, near misses for the most part, is tried pair by pair.
+    A text without any candidate gets none later, as components only grow, so
+    each pass looks only at the texts that had one in the pass before.
     """
     rare = tables.stored(rare_shingles(texts), "rare-shingles")
     leaders = rare.groupBy("shingle").agg(F.min("set_key").alias("b"), F.count("*").alias("holders")).where("holders > 1")
     led = rare.join(leaders, "shingle").where("set_key != b").groupBy(F.col("set_key").alias("a")).agg(F.min("b").alias("b"))
-    links = tables.stored(linked(led, texts), "links")
-    signed = signatures(texts)
-    found, groups, every = components(links), None, False
+    links = tables.stored(linked(tables.stored(led, "pairs"), texts), "links")
+    found = components(links)
+    groups = tables.stored(open_groups(rare, found).join(signatures(texts), "set_key"), "open-groups")
+    every = False
     while True:
-        if not every:
-            groups = tables.stored(open_groups(rare, found).join(signed, "set_key"), "open-groups")
         pairs = tables.stored(candidates(groups, every), "pairs")
         if pairs.isEmpty():
             return found
@@ -354,6 +371,9 @@ def text_components(texts: DataFrame) -> DataFrame:
         if every:
             return found
         every = not new
+        tried = pairs.select(F.explode(F.array("a", "b")).alias("set_key"))
+        left = groups.drop("component").join(tried, "set_key", "left_semi")
+        groups = tables.stored(open_groups(left, found), "open-groups")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
