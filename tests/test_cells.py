@@ -139,3 +139,13 @@ def test_items_are_copied_for_queries_of_their_own_group_only(spark):
         cosine = {i: (1 + i * query / 10) / np.hypot(1, i) for i in range(60) if i % 3 == group}
         assert [got[query, 1], got[query, 2]] == sorted(cosine, key=cosine.get, reverse=True)[:2]
     assert len(got) == 1000
+
+
+def test_queries_are_not_shuffled_to_find_their_cells(spark):
+    """The first cell is too small for the items wanted, so the next one is probed too."""
+    centroids = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.8, 0.6]), (2, [0.0, 1.0])], "cell int, embeddings array<double>")
+    sizes = spark.createDataFrame([(0, 3), (1, 9), (2, 9)], "cell int, size long")
+    queries = spark.createDataFrame([("a", [2.0, 0.1]), ("b", [0.1, 2.0]), ("c", None)], "question string, embeddings array<float>")
+    probed = cell_index.probe_cells(queries, centroids, sizes, 3, 1, 5)
+    assert sorted((r.question, r.cell) for r in probed.collect()) == [("a", 0), ("a", 1), ("b", 2)]
+    assert "Exchange" not in probed._jdf.queryExecution().executedPlan().toString()
