@@ -1,11 +1,13 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for
 from vitrine.functions.embedding import HashingEmbedder
+from vitrine.operators import search
 from vitrine.operators.search import nearest, top_k_rows
 from vitrine.plans import search as jobs
 
@@ -231,3 +233,20 @@ def test_copies_of_text_vectors_hold_only_their_values(spark):
     df = spark.createDataFrame(rows, "id int, v array<float>").coalesce(1)
     got = {r.id: (r.s.width, r.s.places, r.s.kept) for r in df.select("id", short_form(F.col("v"), df.schema["v"].dataType).alias("s")).collect()}
     assert got == {1: (5, [1], [2.0]), 2: (5, [], [1.0, 2.0, 0.0, 4.0, 5.0]), 3: (5, [], [])}
+
+
+def test_long_questions_leave_short_ones_their_own_way(monkeypatch):
+    """Two short questions and long ones, which are most of all values."""
+    rng, by_few = np.random.default_rng(4), []
+    items = rng.integers(-2, 3, (300, 64)).astype(np.float32)
+    queries = rng.integers(1, 4, (6, 64)).astype(np.float32)
+    queries[[1, 4], 2:] = 0
+    plain = search._best_by_few_values
+    monkeypatch.setattr(search, "_best_by_few_values", lambda asked, *rest: plain([by_few.append(q) or q for q in asked], *rest))
+    tables = [pa.table({key: range(len(rows)), value: list(rows)}) for key, value, rows in (("qk", "qv", queries), ("ik", "iv", items))]
+    found = search._cell_scorer(5, False, None, pa.int64())(*tables).to_pylist()
+    cosine = (queries.astype(float) @ items.T) / np.sqrt((queries.astype(float) ** 2).sum(1)[:, None] * (items.astype(float) ** 2).sum(1))
+    for row, scores in enumerate(cosine):
+        got = sorted((-r["score"], r["ik"]) for r in found if r["qk"] == row)
+        assert [i for _, i in got] == np.argsort(-scores, kind="stable")[:5].tolist()
+    assert len(by_few) == 2
