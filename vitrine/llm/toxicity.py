@@ -14,11 +14,13 @@ one for long codes, which tell apart words that only begin alike.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -159,13 +161,21 @@ def in_training_part(doc_id: str = "doc_id") -> F.Column:
 
 def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on at most SAMPLE_ROWS texts of each class, those with the lowest
-    hashes of their ids. Their whole texts are used."""
+    hashes of their ids. Their whole texts are used. A task trains the model, so
+    the driver gets no texts."""
     marked = labels.where(in_training_part()).select("doc_id", "toxic").distinct()
     by_class = [marked.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS) for c in (0, 1)]
     chosen = by_class[0].unionByName(by_class[1])
     rows = docs.where(F.length("text") > 0).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = rows.toPandas().sort_values(["doc_id", "text"]).drop_duplicates("text")
-    return train(sample["text"].tolist(), sample["toxic"].tolist())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch.to_pandas() for batch in batches]
+        if parts:
+            sample = pd.concat(parts).sort_values(["doc_id", "text"]).drop_duplicates("text")
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(sample["text"].tolist(), sample["toxic"].tolist()))])], names=["model"])
+
+    found = rows.repartition(1).mapInArrow(fit, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else train([], [])
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
